@@ -24,7 +24,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v, digits: int = 6, structs: bool = False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -40,9 +40,11 @@ def norm(v, digits: int = 6):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        if structs:
+            return tuple(norm(x, digits, structs) for x in v.values())
+        return tuple(sorted((norm(k), norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(norm(x, digits, structs) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits) for x in v)
     if hasattr(v, "toArray"):
@@ -56,7 +58,9 @@ def rows_of_spark(df, digits: int = 6):
 
 def rows_of_sql(root: str, sql: str, digits: int = 6):
     con = duck(root)
-    return sorted((tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    cur = con.execute(sql)
+    structs = ["STRUCT" in str(d[1]).upper() and "MAP" not in str(d[1]).upper() for d in cur.description]
+    return sorted((tuple(norm(x, digits, st) for x, st in zip(r, structs)) for r in cur.fetchall()), key=repr)
 
 
 def assert_same(df, root: str, sql: str, digits: int = 6):
