@@ -113,3 +113,69 @@ def daily_user_counts(hits: DataFrame, app: str = "appkey", user: str = "gid", t
         "appkey", "day", "active_users", "new_users",
         F.sum("new_users").over(running).cast("long").alias("total_users"),
     )
+
+
+def update_retention_day(day_hits: DataFrame, day: str, state_path: str, result_path: str,
+                         days: int = 7, app: str = "appkey", user: str = "gid") -> None:
+    """Advance first-seen state by one daily log folder and upsert that day's retention rows.
+
+    ``day_hits`` holds only the rows filed under ``day``. The state is a Parquet table
+    partitioned by ``first_day``; the result store is partitioned by ``stat_day``. Users
+    first seen on ``day`` are those active on it and absent from every earlier state
+    partition, so the run reads no later partition, and running it again, in any order
+    after the first pass, rewrites the same state partition and the same result rows
+    (a run owns every result key with its ``stat_day``). A day without rows leaves
+    history intact.
+    """
+    import datetime as dt
+
+    spark = day_hits.sparkSession
+    active = (day_hits.where(F.col(app).isNotNull() & F.col(user).isNotNull())
+              .select(F.col(app).alias("appkey"), F.col(user).alias("gid")).distinct()).persist()
+    try:
+        d = dt.date.fromisoformat(day)
+        earlier = [p for p in _partitions(spark, state_path) if p < d]
+        if earlier:
+            prior = spark.read.option("basePath", state_path).parquet(
+                *[f"{state_path}/first_day={p.isoformat()}" for p in earlier])
+            fresh = active.join(prior.select("appkey", "gid"), ["appkey", "gid"], "left_anti")
+        else:
+            fresh = active
+        fresh.write.mode("overwrite").parquet(f"{state_path}/first_day={day}")
+        window = [p for p in earlier if (d - p).days <= days]
+        if window:
+            cohorts = spark.read.option("basePath", state_path).parquet(
+                *[f"{state_path}/first_day={p.isoformat()}" for p in window])
+            rows = (cohorts.join(active.withColumn("back", F.lit(1)), ["appkey", "gid"], "left")
+                    .groupBy("appkey", "first_day")
+                    .agg(F.count(F.lit(1)).alias("bc"), F.count("back").alias("rc"))
+                    .where(F.col("rc") > 0)
+                    .select("appkey", F.col("first_day").alias("base_day"), "bc", "rc",
+                            (F.col("rc") / F.col("bc")).alias("ratio")))
+        else:
+            rows = spark.createDataFrame([], "appkey string, base_day date, bc bigint, rc bigint, ratio double")
+        rows.write.mode("overwrite").parquet(f"{result_path}/stat_day={day}")
+    finally:
+        active.unpersist()
+
+
+def _partitions(spark, path: str) -> list:
+    """Dates of the ``first_day=`` folders under ``path``."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("first_day="):
+            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_retention_store(spark, result_path: str) -> DataFrame:
+    return spark.read.parquet(result_path).select(
+        "appkey", "base_day", F.col("stat_day").cast("date").alias("stat_day"), "bc", "rc", "ratio")

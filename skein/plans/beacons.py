@@ -177,3 +177,48 @@ SELECT appkey, position, item_id, views FROM (
         WHERE method = 'ItemView' AND appkey IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2))
 WHERE position <= {TOP_ITEMS}
 """
+
+
+SURVIVAL_QUANTILES = (0.3, 0.6)
+# Shortest duration given to a device that orders at its first hit, in days (one second).
+MIN_DURATION_DAYS = 1.0 / 86_400
+
+
+def device_order_durations(hits: DataFrame) -> DataFrame:
+    """Per device: days from its first hit to its first order, or to the end of the log if it never ordered.
+
+    Only hits inside the activity span count, so skewed device clocks do not stretch
+    durations. ``censor`` is 1.0 for an observed order and 0.0 for a censored device.
+    Covariates describe the device's activity: log hit count, distinct apps and sessions,
+    and whether its first terminal is a PC.
+    """
+    start = F.lit(f"{SPAN_START} 00:00:00").cast("timestamp")
+    end = F.lit(f"{SPAN_END} 00:00:00").cast("timestamp")
+    h = hits.where(F.col("gid").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < end))
+    log_end = h.agg(F.max("ts")).first()[0]
+    per = h.groupBy("gid").agg(
+        F.min("ts").alias("first_hit"), F.min(F.when(F.col("method") == "Order", F.col("ts"))).alias("first_order"),
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("appkey").alias("apps"),
+        F.count_distinct("sid").alias("sessions"), F.min_by("terminal", "ts").alias("terminal"))
+    stop = F.coalesce(F.col("first_order"), F.lit(log_end).cast("timestamp"))
+    days = (F.unix_micros(stop) - F.unix_micros("first_hit")) / F.lit(86_400_000_000)
+    return per.select(
+        "gid", F.greatest(days, F.lit(MIN_DURATION_DAYS)).alias("days"),
+        F.col("first_order").isNotNull().cast("double").alias("censor"),
+        F.array(F.log1p("hits"), F.col("apps").cast("double"), F.log1p("sessions"),
+                F.coalesce((F.col("terminal") == "PC").cast("double"), F.lit(0.0))).alias("x"))
+
+
+def time_to_first_order_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Accelerated-failure-time model of days to a device's first order, with 0.3 and 0.6 quantiles."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from skein.operators.models import survival_regression
+
+    d = device_order_durations(load(spark, root, "beacons")).select(
+        "gid", F.col("days").alias("label"), "censor", array_to_vector("x").alias("features"))
+    model = survival_regression(d, "censor", SURVIVAL_QUANTILES)
+    out = model.transform(d)
+    q = vector_to_array("quantiles")
+    return out.select("gid", F.col("label").alias("days"), "censor", F.col("prediction").alias("predicted_days"),
+                      q[0].alias("q30"), q[1].alias("q60"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.operators import retention as R
+from skein.session import scratch_path
 from skein.sources.tables import load
 
 RETENTION_DAYS = 7
@@ -36,6 +38,22 @@ def daily_user_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_user_counts(load(spark, root, "beacons"))
 
 
+def retention_daily_update(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily first-seen update for every log folder in ascending order; return the result store.
+
+    Each run reads only its own ``log_day`` (the predicate reaches the scan); the state
+    and result stores live in the shared checkpoint folder.
+    """
+    hits = load(spark, root, "beacons")
+    log_days = [r[0].isoformat() for r in
+                hits.select("log_day").where(F.col("log_day").isNotNull()).distinct().orderBy("log_day").collect()]
+    base = scratch_path(spark, "retention-daily")
+    for day in log_days:
+        day_hits = load(spark, root, "beacons").where(F.col("log_day") == F.lit(day).cast("date"))
+        R.update_retention_day(day_hits, day, f"{base}/state", f"{base}/results", RETENTION_DAYS)
+    return R.read_retention_store(spark, f"{base}/results")
+
+
 _ACTIVE = """
   SELECT DISTINCT appkey, gid, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS d
   FROM beacons WHERE appkey IS NOT NULL AND gid IS NOT NULL AND ts IS NOT NULL"""
@@ -80,3 +98,14 @@ SELECT act.appkey, act.d AS day, act.active_users, coalesce(nw.n, 0) AS new_user
        (SELECT count(*) FROM f WHERE f.appkey = act.appkey AND f.first_day <= act.d) AS total_users
 FROM act LEFT JOIN nw ON nw.appkey = act.appkey AND nw.d = act.d
 """
+
+RETENTION_DAILY_UPDATE_SQL = f"""
+WITH a AS (SELECT DISTINCT appkey, gid, log_day AS d FROM beacons
+           WHERE appkey IS NOT NULL AND gid IS NOT NULL AND log_day IS NOT NULL),
+f AS (SELECT appkey, gid, min(d) AS base_day FROM a GROUP BY appkey, gid),
+b AS (SELECT appkey, base_day, count(*) AS bc FROM f GROUP BY appkey, base_day)
+SELECT a.appkey, f.base_day, a.d AS stat_day, b.bc, count(*) AS rc, count(*)::DOUBLE / b.bc AS ratio
+FROM a JOIN f USING (appkey, gid) JOIN b ON b.appkey = a.appkey AND b.base_day = f.base_day
+WHERE datediff('day', f.base_day, a.d) BETWEEN 1 AND {RETENTION_DAYS}
+GROUP BY a.appkey, f.base_day, a.d, b.bc
+"""

@@ -40,6 +40,11 @@ def sf001():
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_dir(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(data_dir(), "sf0.001")

@@ -58,3 +58,15 @@ def test_itemsets_small(spark):
     df = spark.createDataFrame(rows, "items array<bigint>")
     got = {tuple(r.items): r.freq for r in frequent_itemsets(df, 0.5).collect()}
     assert got == _brute_itemsets([[1, 2, 3], [1, 2], [2, 3], [5, 1]], 0.5)
+
+
+def test_survival_model(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = P.time_to_first_order_survival(spark, sf001).cache()
+    n = out.count()
+    assert n > 0
+    assert out.where(F.col("days") <= 0).isEmpty()
+    assert out.where(~F.col("censor").isin(0.0, 1.0)).isEmpty()
+    assert out.where(F.col("q30") > F.col("q60")).isEmpty()
+    assert out.select("gid").distinct().count() == n

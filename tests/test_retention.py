@@ -31,3 +31,27 @@ def test_small_cohorts(spark):
     assert got == {("2026-03-01", "2026-03-02", 2, 1), ("2026-03-01", "2026-03-03", 2, 1)}
     got0 = {(str(r.base_day), str(r.stat_day), r.bc, r.rc) for r in user_retention(hits, include_zero=True).collect()}
     assert got0 == got | {("2026-03-02", "2026-03-03", 1, 0)}
+
+
+def test_daily_update_matches_sql_and_reruns_change_nothing(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from skein.operators.retention import read_retention_store, update_retention_day
+    from skein.sources.tables import load
+    from tests.oracle import rows_of_spark, rows_of_sql
+
+    out = P.retention_daily_update(spark, sf0001)
+    assert rows_of_spark(out) == rows_of_sql(sf0001, P.RETENTION_DAILY_UPDATE_SQL)
+
+    hits = load(spark, sf0001, "beacons")
+    days = sorted({r[0].isoformat() for r in hits.select("log_day").distinct().collect()})
+    state, results = f"{scratch}/state", f"{scratch}/results"
+    for d in days:
+        update_retention_day(hits.where(F.col("log_day") == d), d, state, results)
+    before = (rows_of_spark(spark.read.parquet(state)), rows_of_spark(read_retention_store(spark, results)))
+    for i, d in enumerate(reversed(days[::7])):
+        update_retention_day(hits.where(F.col("log_day") == d), d, state, results)
+    update_retention_day(hits.where(F.lit(False)), "2026-06-01", state, results)
+    after = (rows_of_spark(spark.read.parquet(state).where("first_day < '2026-06-01'")),
+             rows_of_spark(read_retention_store(spark, results).where("stat_day < '2026-06-01'")))
+    assert before == after
