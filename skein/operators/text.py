@@ -7,10 +7,13 @@ characters, every substring equal to a dictionary term is a token (overlaps incl
 and so is every character no such match covers, except white space, which is dropped.
 Tokens are ordered by start, then by length.
 
-The work is all Spark: candidate substrings up to the longest usable term are built
-inside each row, exploded and matched against the dictionary with a broadcast hash
-join (its size is checked first); a per-document window finds the characters that no
-match covers; one grouping per document assembles the ordered tokens.
+Two plans compute the same tokens. When the dictionary has at most
+``MAX_INLINE_TERMS`` usable terms (checked first), it is placed in the plan as a hash
+set and each row is segmented by one projection of array functions: no shuffle, and
+the work grows linearly with the text. A larger dictionary is matched with a join:
+candidate substrings up to the longest usable term are exploded and joined with the
+dictionary, a per-document window finds the characters no match covers, and one
+grouping per document assembles the ordered tokens.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ PIECE_PATTERN = r"(?:[A-Za-z0-9]|(?<=[0-9])\.(?=[0-9]))+|(?s:.)"
 RUN_START = "^[A-Za-z0-9]"
 WHITESPACE_CHAR = "^" + WHITESPACE_CLASS + "$"
 MAX_DICTIONARY_TERMS = 5_000_000
+MAX_INLINE_TERMS = 200_000
 MAX_LITERAL_TERMS = 100_000
 # Extra stop words removed from title tokens beside the dictionary's stop terms.
 EXTRA_STOP_WORDS = ["None", "NULL", " ", "\t"]
@@ -45,13 +49,85 @@ def term_list(lexicon: DataFrame, tag: str | None = None, col: str = "term",
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
-def segment(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str = "term") -> DataFrame:
-    """``key, tokens`` for each row of ``docs`` (keys must be unique). Null text gives no row."""
-    usable = lexicon.select(F.col(term).alias("s")).where(
+def _usable_terms(lexicon: DataFrame, term: str) -> DataFrame:
+    return lexicon.select(F.col(term).alias("s")).where(
         F.col("s").isNotNull() & (F.length("s") > 0) & ~F.col("s").rlike("[A-Za-z0-9]")).distinct()
+
+
+def segment(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str = "term",
+            keep: Sequence[str] = ()) -> DataFrame:
+    """``key, *keep, tokens`` for each row of ``docs`` (keys unique). Null text gives no row."""
+    usable = _usable_terms(lexicon, term)
+    rows = usable.limit(MAX_INLINE_TERMS + 1).collect()
+    if len(rows) <= MAX_INLINE_TERMS:
+        return segment_inline(docs, key, text, [r.s for r in rows], keep)
+    seg = segment_with_join(docs, key, text, lexicon, term)
+    return seg.join(docs.select(key, *keep), key).select(key, *keep, "tokens") if keep else seg
+
+
+def _is_run(piece: Column) -> Column:
+    return piece.rlike(RUN_START)
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def segment_inline(docs: DataFrame, key: str, text: str, terms: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Segment each row with the dictionary held in the plan as a hash set (one projection).
+
+    Per document, ``ml[i]`` lists the lengths of dictionary matches starting at piece
+    ``i``; a piece is covered when a match starting at most ``longest - 1`` pieces
+    earlier reaches it. Intermediate arrays are bound as lambda variables so each is
+    computed once, keeping the work linear in the text length. Rows are first spread
+    over every task slot: the projection does far more work per row than the scan
+    that feeds it, and a small input would otherwise run in few tasks.
+    """
+    term_set = sorted(set(terms))
+    max_len = max((len(t) for t in term_set), default=0)
+    slots = docs.sparkSession.sparkContext.defaultParallelism
+    empty_str = F.array().cast("array<string>")
+
+    def lengths_at(p, run, i):
+        if not term_set:
+            return F.array().cast("array<int>")
+        span = F.sequence(F.lit(1), F.least(F.lit(max_len), F.size(p) - i))
+        return F.filter(span, lambda ln: ~F.exists(F.slice(run, i + 1, ln), lambda x: x)
+                        & F.array_join(F.slice(p, i + 1, ln), "").isin(term_set))
+
+    def tokens_of(p, run, ml):
+        def covered(i):
+            back = F.sequence(F.lit(0), F.least(F.lit(max(max_len - 1, 0)), i))
+            return F.exists(back, lambda d: F.exists(F.element_at(ml, i - d + 1), lambda ln: ln > d))
+
+        def at(i):
+            piece = F.element_at(p, i + 1)
+            here = F.element_at(ml, i + 1)
+            matches = F.transform(here, lambda ln: F.array_join(F.slice(p, i + 1, ln), ""))
+            single = F.when(~covered(i) & ~piece.rlike(WHITESPACE_CHAR), F.array(piece)).otherwise(empty_str)
+            return F.when(F.element_at(run, i + 1), F.array(piece)).when(F.size(here) > 0, matches).otherwise(single)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(p) - 1), at))
+
+    def per_doc(p):
+        def with_runs(run):
+            ml = F.transform(F.sequence(F.lit(0), F.size(p) - 1), lambda i: lengths_at(p, run, i))
+            return _bind(ml, lambda m: tokens_of(p, run, m))
+
+        return F.when(F.size(p) > 0, _bind(F.transform(p, _is_run), with_runs)).otherwise(empty_str)
+
+    pieces = F.regexp_extract_all(F.col("t"), F.lit(PIECE_PATTERN), 0)
+    rows = (docs.where(F.col(text).isNotNull()).select(F.col(key).alias("k"), *keep, F.col(text).alias("t"))
+            .repartition(slots))
+    return rows.select(F.col("k").alias(key), *keep, _bind(pieces, per_doc).alias("tokens"))
+
+
+def segment_with_join(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str = "term") -> DataFrame:
+    """Segment with a dictionary join (for dictionaries too large to hold in the plan); keys must be unique."""
+    usable = _usable_terms(lexicon, term)
     max_len = usable.agg(F.max(F.length("s"))).first()[0] or 0
     dictionary = bounded_broadcast(usable, MAX_DICTIONARY_TERMS)
-
     rows = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("k"), F.regexp_extract_all(F.col(text), F.lit(PIECE_PATTERN), 0).alias("p"))
     n = F.size("p")

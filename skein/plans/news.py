@@ -66,10 +66,10 @@ def search_news(spark: SparkSession, root: str) -> DataFrame:
 def topic_tokens(spark: SparkSession, root: str) -> DataFrame:
     """``news_id, tag, tokens`` for topic modelling: no stop terms, punctuation or bare digits."""
     stop = T.term_list(load(spark, root, "lexicon"), "stop")
-    seg = segmented_bodies(spark, root)
-    tags = _distinct_bodies(spark, root).where(F.col("body") != "").select("news_id", "tag")
+    docs = _distinct_bodies(spark, root).where(F.col("body") != "")
+    seg = T.segment(docs, "news_id", "body", load(spark, root, "lexicon"), keep=("tag",))
     clean = F.filter("tokens", lambda t: ~t.isin(stop) & ~t.rlike(PUNCTUATION_TOKEN) & ~t.rlike(DIGITS_TOKEN))
-    return seg.join(tags, "news_id").select("news_id", "tag", clean.alias("tokens"))
+    return seg.select("news_id", "tag", clean.alias("tokens"))
 
 
 def discover_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -96,9 +96,8 @@ def discover_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_news(spark: SparkSession, root: str) -> DataFrame:
     """Tags predicted for the test split from mean word vectors and a one-hidden-layer network."""
-    docs = segmented_bodies(spark, root).join(
-        _distinct_bodies(spark, root).where(F.col("tag").isNotNull() & (F.col("body") != "")).select("news_id", "tag"),
-        "news_id")
+    docs = T.segment(_distinct_bodies(spark, root).where(F.col("tag").isNotNull() & (F.col("body") != "")),
+                     "news_id", "body", load(spark, root, "lexicon"), keep=("tag",))
     train, test = docs.randomSplit([0.8, 0.2], SPLIT_SEED)
     labels = StringIndexer(inputCol="tag", outputCol="label").fit(train)
     w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=VECTOR_MIN_COUNT, inputCol="tokens", outputCol="features",

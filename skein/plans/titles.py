@@ -40,12 +40,11 @@ def prepared_tokens(spark: SparkSession, root: str) -> DataFrame:
     """
     lex = load(spark, root, "lexicon")
     products = titled_products(spark, root)
-    seg = T.segment(products, "product_id", "title", lex)
+    seg = T.segment(products, "product_id", "title", lex, keep=("category", "brand", "title"))
     units, med, stop = T.term_list(lex, "unit"), T.term_list(lex, "med"), T.term_list(lex, "stop")
     tokens = T.tag_terms(T.tag_units(F.col("tokens"), units), med)
     tokens = T.remove_stop_words(T.prepend_words(tokens, F.col("brand")), stop + T.EXTRA_STOP_WORDS)
-    return seg.join(products.select("product_id", "category", "brand", "title"), "product_id").select(
-        "product_id", "category", "brand", "title", tokens.alias("tokens"))
+    return seg.select("product_id", "category", "brand", "title", tokens.alias("tokens"))
 
 
 def normalize_titles(spark: SparkSession, root: str) -> DataFrame:

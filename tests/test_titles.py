@@ -90,3 +90,15 @@ def test_chi_square(spark, data):
     order = sorted(chi.items(), key=lambda kv: (-round(kv[1], 9), kv[0]))[: P.CHI_SQUARE_TOP]
     assert [r.term for r in sorted(got, key=lambda r: r.rank)] == [t for t, _ in order]
     assert all(abs(r.chi2 - chi[r.term]) < 1e-6 for r in got)
+
+
+def test_join_plan_agrees_with_inline_plan(spark, data):
+    from skein.operators import text as T
+    from skein.plans.titles import titled_products
+
+    root = data[0]
+    lex = load(spark, root, "lexicon")
+    docs = titled_products(spark, root)
+    a = {r.product_id: r.tokens for r in T.segment(docs, "product_id", "title", lex).collect()}
+    b = {r.product_id: r.tokens for r in T.segment_with_join(docs, "product_id", "title", lex).collect()}
+    assert a == b
