@@ -213,10 +213,14 @@ def term_frequencies(docs: DataFrame, key: str, tokens: str = "tokens") -> DataF
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
-    """``key, term, weight`` with ``weight = tf * ln((N + 1) / (df + 1))``."""
+def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens", n_docs: int | None = None) -> DataFrame:
+    """``key, term, weight`` with ``weight = tf * ln((N + 1) / (df + 1))``.
+
+    Pass ``n_docs`` when it is cheaper to count the documents from their source.
+    """
     tf = term_frequencies(docs, key, tokens)
-    n_docs = docs.select(key).distinct().count()
+    if n_docs is None:
+        n_docs = docs.select(key).distinct().count()
     df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return tf.join(df_t, "term").select(
         key, "term", (F.col("tf") * F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))).alias("weight"))

@@ -93,7 +93,7 @@ def title_hashed_tf(spark: SparkSession, root: str) -> DataFrame:
 
 def title_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF weight of every term of every prepared title."""
-    return T.tf_idf(prepared_tokens(spark, root), "product_id")
+    return T.tf_idf(prepared_tokens(spark, root), "product_id", n_docs=titled_products(spark, root).count())
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
