@@ -1,7 +1,8 @@
 """Product-category classifiers over prepared title tokens, and title feature spaces.
 
-Feature spaces: hashed term counts weighted by inverse document frequency (the
-default), mean word vectors, or topic mixtures. Classifiers: multinomial naive Bayes
+Feature spaces: term counts over the (at most 100,000 most frequent) title terms,
+weighted by inverse document frequency (the default), mean word vectors, or topic
+mixtures. An exact vocabulary keeps the vectors as narrow as the terms in use. Classifiers: multinomial naive Bayes
 (the default), one-vs-rest logistic regression, or a random forest. A fixed fifth of
 the labelled products, chosen by a hash of the product id, is held out for testing.
 """
@@ -13,7 +14,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from skein.operators.text import sequence_runs
 from skein.plans.titles import MERGE_RUN, prepared_tokens
 from skein.session import scratch_path
 
-HASH_BUCKETS = 100_000
+VOCAB_SIZE = 100_000
 HOLDOUT_SHARE = 5
 VECTOR_SIZE, VECTOR_WINDOW, VECTOR_ROUNDS, VECTOR_MIN_COUNT = 60, 5, 4, 0
 FOREST_TREES = 25
 OVR_ROUNDS, OVR_REG, OVR_ELASTIC_NET = 150, 0.3, 0.8
+# Binary models of one-vs-rest fitted at the same time (each is itself a distributed job).
+OVR_PARALLEL_FITS = 4
 TOPICS, TOPIC_ROUNDS = 30, 50
 SEED = 42
 
@@ -38,7 +41,7 @@ def holdout(col: str = "product_id") -> F.Column:
 
 def _features(space: str):
     if space == "word":
-        return [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_BUCKETS),
+        return [CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE),
                 IDF(inputCol="tf", outputCol="features")]
     if space == "w2v":
         return [Word2Vec(inputCol="tokens", outputCol="features", vectorSize=VECTOR_SIZE, windowSize=VECTOR_WINDOW,
@@ -54,7 +57,7 @@ def _classifier(algorithm: str):
         # elastic-net penalty from zeroing every term of a rare category.
         base = LogisticRegression(maxIter=OVR_ROUNDS, regParam=OVR_REG, elasticNetParam=OVR_ELASTIC_NET,
                                   standardization=False)
-        return OneVsRest(classifier=base, featuresCol="features", labelCol="label")
+        return OneVsRest(classifier=base, featuresCol="features", labelCol="label", parallelism=OVR_PARALLEL_FITS)
     if algorithm == "rf":
         return RandomForestClassifier(numTrees=FOREST_TREES, seed=SEED, featuresCol="features", labelCol="label")
     raise ValueError(algorithm)
