@@ -45,8 +45,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
-    """Quoted CSV, one record per line."""
-    return spark.read.schema(schema).option("header", header).csv(path)
+    """Quoted CSV, one record per line; a doubled quote inside a field is one quote."""
+    return spark.read.schema(schema).option("header", header).option("escape", '"').csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
