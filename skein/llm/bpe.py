@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
@@ -35,6 +36,11 @@ WINDOW_CHARS = 64
 #: Leaves of one long text that are encoded at a time; the encoder runs outside Python's lock.
 LEAF_THREADS = 2
 
+#: Words whose ids a worker remembers; beyond it the memory starts anew.
+REMEMBERED_WORDS = 500_000
+#: Longer words are encoded each time.
+REMEMBERED_CHARS = 64
+
 _BREAK = regex.compile(rf"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LETTERS = regex.compile(r"\p{L}+")
 
@@ -51,6 +57,27 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+class _Unsplittable(Exception):
+    """White space meets white space at a blank, so that blanks alone don't show where words end."""
+
+
+class _Words(dict):
+    """Packed ids of words that follow a blank, encoded at their first use."""
+
+    def __init__(self, core: tiktoken.Encoding):
+        self._core = core
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Unsplittable
+        ids = array("I", self._core.encode_ordinary(" " + word)).tobytes()
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class ByteBpe:
     """Encodes and decodes with one vocabulary file; made once per Python worker."""
 
@@ -61,6 +88,7 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         self._core = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
+        self._words = _Words(self._core)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = dict(zip(ranks.values(), ranks, strict=True)) | {i: t.encode() for t, i in self.special.items()}
 
@@ -132,7 +160,14 @@ class ByteBpe:
         return left[: -4 * n] + np.array(ids, "<u4").tobytes() + right[4 * n :]
 
     def _leaf(self, text: str) -> bytes:
-        return self._core.encode_to_numpy(text).tobytes() if text else b""
+        head, blank, tail = text.partition(" ")
+        if blank:
+            try:
+                after = b"".join(map(self._words.__getitem__, tail.split(" ")))
+                return array("I", self._core.encode_ordinary(head)).tobytes() + after
+            except _Unsplittable:
+                pass
+        return array("I", self._core.encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=2)
