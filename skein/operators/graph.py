@@ -190,14 +190,34 @@ def propagate(vertices: DataFrame, edges: DataFrame, init: Column, send: Column,
     raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``id, component`` of every vertex that ``edges(src, dst)`` link to a smaller one.
+
+    Alternates two steps until nothing changes: each vertex links its larger neighbours to the smallest one it
+    knows, then its smaller neighbours and itself. Every component shrinks to a star around its smallest id, in
+    a number of rounds that grows with the logarithm of its size, not with its diameter. The smallest
+    neighbour is a partial aggregate, and the join that follows can be split where one vertex has many edges.
+    """
+    known = _cut(edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
+    state = None
+    while True:
+        both = known.unionByName(known.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u")
+        links = small.select("u", F.col("m").alias("v")).unionByName(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        known = _cut(links.distinct())
+        new = known.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if new == state:
+            return known.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        state = new
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id in each weakly connected component."""
-    und = (edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    und = _cut(und.repartition("src"))
-    out = propagate(vertices.select("id"), und, F.col("id"), F.col("value"), "min")
-    return out.select("id", F.col("value").alias("component"))
+    stars = component_stars(edges)
+    return vertices.select("id").join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source, weight: str = "weight") -> DataFrame:

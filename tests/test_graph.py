@@ -127,3 +127,14 @@ def test_small_graph(spark):
     assert tri == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
     sp = {r.id: r.distance for r in G.shortest_paths(v, edges, 1).collect()}
     assert sp == {0: float("inf"), 1: 0.0, 2: 7.0, 3: 2.0, 4: 3.0, 5: float("inf")}
+
+
+def test_components_of_a_long_chain(spark):
+    from pyspark.sql import functions as F
+
+    from skein.operators import graph as G
+
+    n = 10_000
+    chain = spark.range(1, n).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
+    got = G.connected_components(spark.range(n + 1), chain).groupBy("component").count().collect()
+    assert {(r["component"], r["count"]) for r in got} == {(0, n), (n, 1)}
