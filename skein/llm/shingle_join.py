@@ -175,7 +175,7 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
         pivot = int(left[-1])
 
 
-FEATURES = "doc_id long, n_shingles long, content binary, keys array<long>, look_up int"
+FEATURES = "doc_id long, n_shingles long, content binary, name long, keys array<long>, look_up int"
 
 
 def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,8 +195,9 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
                 found = shingles(t, words)
                 look, rest = scheme.keys(found)
                 content = xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                rows.append((len(found), content, np.concatenate((look, rest)), len(look)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "content", "keys", "look_up"])
+                name = int.from_bytes(content[:8], "little", signed=True) if content else 0
+                rows.append((len(found), content, name, np.concatenate((look, rest)), len(look)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "content", "name", "keys", "look_up"])
             out.insert(0, "doc_id", b["doc_id"].array)
             yield out
 
@@ -217,15 +218,16 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
 
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     made = source.mapInPandas(features, FEATURES).checkpoint()
-    classes = made.where("doc_id is not null and content is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
-    firsts = classes.select(F.col("first").alias("doc_id"))
-    keyed = made.join(firsts, "doc_id", "left_semi").select("doc_id", F.posexplode("keys").alias("at", "key"), "look_up")
-    keyed = keyed.select("key", "doc_id", (F.col("at") < F.col("look_up")).alias("looks"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("looks").alias("looks"))
+    classes = made.where("doc_id is not null and content is not null").groupBy("content", "name").agg(F.min("doc_id").alias("first"))
+    # equal sets go by one short name and so count once; should two sets share it, both are compared
+    keyed = made.where("doc_id is not null").select("name", F.posexplode("keys").alias("at", "key"), "look_up")
+    keyed = keyed.select("key", "name", (F.col("at") < F.col("look_up")).alias("looks"))
+    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.max("looks").alias("looks"))
     shared = shared.where("looks and least < most").select("key", "least")
-    candidates = keyed.join(shared, "key").where("doc_id <> least").select(F.col("doc_id").alias("src"), F.col("least").alias("dst"))
+    candidates = keyed.join(shared, "key").where("name <> least").select(F.col("name").alias("src"), F.col("least").alias("dst"))
     family = component_stars(candidates)
     family = family.unionByName(family.select(F.col("component").alias("id"), "component").distinct())
+    family = family.join(classes, F.col("id") == F.col("name")).select(F.col("first").alias("id"), "component")
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     # each set goes to the units of its own block with every block, so that any two sets meet
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -235,14 +237,14 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
     units = units.select("doc_id", F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("unit"))
     compared = source.join(units, "doc_id").repartition("unit").sortWithinPartitions("unit", "doc_id")
     # rows that share an id are one document, so the classes of their texts are linked
-    same = made.where("doc_id is not null and content is not null").select("doc_id", "content").join(classes, "content")
+    same = made.where("doc_id is not null and content is not null").select("doc_id", "content").join(classes.drop("name"), "content")
     several = same.groupBy("doc_id").agg(F.min("first").alias("dst"), F.max("first").alias("last")).where("dst < last")
     twins = same.join(several, "doc_id").select(F.col("first").alias("src"), "dst")
     stars = component_stars(compared.mapInPandas(links, "src long, dst long").unionByName(twins))
     stars = stars.select(F.col("id").alias("first"), "component")
     return (
         made.select("doc_id", "n_shingles", "content")
-        .join(classes, "content", "left")
+        .join(classes.drop("name"), "content", "left")
         .join(stars, "first", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id"))
     )
