@@ -71,7 +71,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
         for b in batches:
             rows = [
                 (o, i, s["start"], s["stop"], s["hash"], t[s["start"] : s["stop"]])
-                for o, i, t, spans in zip(b["owner"], b["doc_id"], b["text"], b["spans"], strict=True)
+                for o, i, t, spans in zip(b["_own"], b["_id"], b[text], b["_found"], strict=True)
                 for s in spans
             ]
             yield pd.DataFrame(rows, columns=[*(c.split()[0] for c in SPANS.split(", ")), "chunk"])
@@ -97,9 +97,11 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     spans = source.mapInPandas(found, SPANS)
     repeated = spans.groupBy("hash").count().where("count > 1").select("hash")
     suspect = spans.join(repeated, "hash", "left_semi").groupBy(F.col("owner").alias("_owner")).agg(
-        F.collect_set(F.struct("start", "stop", "hash")).alias("spans")
+        F.collect_set(F.struct("start", "stop", "hash")).alias("_found")
     )
-    compared = source.join(suspect, F.col("owner") == F.col("_owner")).select("owner", "doc_id", "text", "spans")
+    # all columns go along, so that the texts are shuffled once for this join and the last one
+    owned = docs.withColumn("_own", owner)
+    compared = owned.join(suspect, F.col("_own") == F.col("_owner")).withColumn("_id", key)
     compared = compared.mapInPandas(with_text, f"{SPANS}, chunk string")
     place = F.struct("doc_id", "owner", "start", "stop")
     first = compared.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
@@ -107,7 +109,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     inside = (F.col("owner") == F.col("first.owner")) & (F.col("start") <= F.col("first.stop"))
     spare = compared.join(first, ["hash", "chunk"]).where(~inside)
     spare = spare.groupBy(F.col("owner").alias("_owner")).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
-    joined = docs.withColumn("_own", owner).join(spare, F.col("_own") == F.col("_owner"), "left")
+    joined = owned.join(spare, F.col("_own") == F.col("_owner"), "left")
     joined = joined.withColumn("_left", cut(body, F.col("_spans")))
     columns = [F.col("_left").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_chars"]
     return joined.select(*columns, (F.length(body) - F.length("_left")).alias("removed_chars"))
