@@ -2,13 +2,14 @@
 
 Two sets with Jaccard similarity t or more differ in at most H shingles, where H follows from the smaller set's
 size. Shingles are hashed into more than H segments, the same for all sets of a size band, so the two sets
-agree in one segment at least. Each set is indexed by what it has in each segment, and looks others up by
-H + 1 segments that it chooses by cost: those that hold most, as they are shared least by chance. Where even
-these are small, one segment looked up with its one-deletion neighbourhood, and so agreeing up to one
-shingle, counts for two, and the smallest is left out.
+agree in one segment at least. Each set is indexed by what it has in each segment, and one segment also by its
+one-deletion neighbourhood, so that sets agree there up to one shingle; this counts as one segment more.
 
-Equal sets are one class from the start. Classes that share a segment form families; each family's sets are
-compared exactly, by whole 64-bit shingles. Large families are dealt out as pairs of blocks of bounded size.
+A set need not look others up by all of these, only by H + 1. It chooses by cost: what most others share, such as a
+segment that holds nothing but a common heading, is left out. Costs are counted over the whole table.
+
+Equal sets are one class from the start. Classes that look each other up form families, by size band; each family's
+sets are compared exactly, by whole 64-bit shingles. Large families are dealt out as pairs of blocks of bounded size.
 Within a block, documents known to be connected are not compared again, so a group of near copies costs a few
 passes, and only links that connect something new leave the task.
 """
@@ -21,7 +22,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.graph import component_stars
@@ -29,10 +30,8 @@ from skein.session import checkpoint_root
 
 #: Sizes in a band differ by up to this factor.
 BAND_RATIO = 1.5
-#: Share of segments beyond H + 1, which leaves small ones out of the look-up.
+#: Share of segments beyond H + 1, so that costly ones can be left out.
 SPARE = 0.1
-#: A segment with fewer shingles is too common to be looked up.
-SMALL = 3
 #: Sets of a family that one task compares at a time come from two blocks of this size on average.
 BLOCK_SETS = 512
 
@@ -102,43 +101,30 @@ class Scheme:
             self._edges.append(max(self._edges[-1] + 1, int(self._edges[-1] * BAND_RATIO)))
         return int(np.searchsorted(self._edges, size, "right")) - 1
 
-    def keys(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys by which a set looks others up, and those under which it can only be found."""
+    def keys(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray, int, int]]:
+        """For each band in which a set can meet others: the band, its keys, how many of them are of the one-deletion
+        neighbourhood and come first, and how many segments the set need not look others up by."""
         size = len(found)
         if size < self.least:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        own = self._band(size)
+            return
+        own = band = self._band(size)
         smallest = -(-size * self.percent // 100)
         value = _mix(found + _ODD[3])
-        look, rest = [], []
-        band = own
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(value, out=sums[1:])
         while band >= 0 and self._edges[band + 1] - 1 >= smallest:
             needed = self.most_apart(self._edges[band + 1] - 1) + 1
             n = needed + max(1, int(needed * SPARE))
             part = (((found >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
             counts = np.bincount(part, minlength=n)
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(value, out=sums[1:])
             ends = np.cumsum(counts)
             inside = sums[ends] - sums[ends - counts]
             salt = _mix(np.uint64(band << 32) + np.arange(n, dtype=np.uint64))
-            whole = _mix(inside ^ salt).view(np.int64)
-            near = _mix((inside[0] - value[: counts[0]]) ^ salt[0]).view(np.int64)
-            if band == own:
-                order = np.argsort(-counts, kind="stable")[: self.most_apart(size) + 1]
-                chosen = np.zeros(n, bool)
-                chosen[order] = True
-                if chosen[0] and counts[0] >= SMALL and counts[order[-1]] < SMALL:
-                    chosen[order[-1]] = False
-                    look.append(near)
-                else:
-                    rest.append(near)
-                look.append(whole[chosen])
-                rest.append(whole[~chosen])
-            else:
-                rest += [near, whole]
+            near = _mix((inside[0] - value[: counts[0]]) ^ salt[0])
+            # the smaller of two sets looks up the larger one, and does so in its own band
+            spare = n - self.most_apart(size) - 1 + bool(counts[0]) if band == own else n + 1
+            yield band, np.concatenate((near, _mix(inside ^ salt))).view(np.int64), len(near), spare
             band -= 1
-        return np.concatenate(look), np.concatenate(rest)
 
 
 def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -175,7 +161,7 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
         pivot = int(left[-1])
 
 
-FEATURES = "doc_id long, n_shingles long, content binary, name long, keys array<long>, look_up int"
+FEATURES = "doc_id long, n_shingles long, content binary, main boolean, name long, keys array<long>, near int, spare int"
 
 
 def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,15 +177,14 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
         scheme = Scheme(percent)
         for b in batches:
             rows = []
-            for t in b["text"]:
+            for i, t in zip(b["doc_id"].array, b["text"], strict=True):
                 found = shingles(t, words)
-                look, rest = scheme.keys(found)
                 content = xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                name = int.from_bytes(content[:8], "little", signed=True) if content else 0
-                rows.append((len(found), content, name, np.concatenate((look, rest)), len(look)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "content", "name", "keys", "look_up"])
-            out.insert(0, "doc_id", b["doc_id"].array)
-            yield out
+                bands = list(scheme.keys(found)) or [(0, [], 0, 0)]
+                for k, (band, keys, near, spare) in enumerate(bands):
+                    name = xxhash.xxh3_64_intdigest(content or b"", band) - (1 << 63)
+                    rows.append((i, len(found), content, k == 0, name, keys, near, spare))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in FEATURES.split(", ")]).astype({"doc_id": "Int64"})
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unit, ids, sets = None, [], []
@@ -218,16 +203,22 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
 
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     made = source.mapInPandas(features, FEATURES).checkpoint()
-    classes = made.where("doc_id is not null and content is not null").groupBy("content", "name").agg(F.min("doc_id").alias("first"))
-    # equal sets go by one short name and so count once; should two sets share it, both are compared
-    keyed = made.where("doc_id is not null").select("name", F.posexplode("keys").alias("at", "key"), "look_up")
-    keyed = keyed.select("key", "name", (F.col("at") < F.col("look_up")).alias("looks"))
-    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.max("looks").alias("looks"))
-    shared = shared.where("looks and least < most").select("key", "least")
-    candidates = keyed.join(shared, "key").where("name <> least").select(F.col("name").alias("src"), F.col("least").alias("dst"))
+    known = made.where("doc_id is not null and content is not null")
+    classes = known.groupBy("content").agg(F.min("doc_id").alias("first"))
+    # equal sets go by one short name in a band and so count once; should two sets share it, both are compared
+    keyed = known.select("name", "near", "spare", F.posexplode("keys").alias("at", "key"))
+    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.count("*").alias("cost"))
+    met = keyed.join(shared.where("least < most"), "key").withColumn("segment", F.greatest(F.lit(-1), F.col("at") - F.col("near")))
+    met = met.select("key", "name", "segment", "spare", "least", "cost").checkpoint()
+    costs = met.groupBy("name", "segment").agg(F.max("cost").alias("cost"), F.max("spare").alias("spare"))
+    dearest = Window.partitionBy("name").orderBy(F.desc("cost"), "segment")
+    looks = costs.withColumn("n", F.row_number().over(dearest)).where("n > spare").select("name", "segment")
+    looked_up = met.join(looks, ["name", "segment"], "left_semi").select("key").distinct()
+    candidates = met.join(looked_up, "key", "left_semi").where("name <> least").select(F.col("name").alias("src"), F.col("least").alias("dst"))
     family = component_stars(candidates)
     family = family.unionByName(family.select(F.col("component").alias("id"), "component").distinct())
-    family = family.join(classes, F.col("id") == F.col("name")).select(F.col("first").alias("id"), "component")
+    named = known.groupBy("content", "name").agg(F.min("doc_id").alias("first"))
+    family = family.join(named, F.col("id") == F.col("name")).select(F.col("first").alias("id"), "component")
     blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     # each set goes to the units of its own block with every block, so that any two sets meet
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -237,14 +228,15 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
     units = units.select("doc_id", F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("unit"))
     compared = source.join(units, "doc_id").repartition("unit").sortWithinPartitions("unit", "doc_id")
     # rows that share an id are one document, so the classes of their texts are linked
-    same = made.where("doc_id is not null and content is not null").select("doc_id", "content").join(classes.drop("name"), "content")
+    same = known.where("main").select("doc_id", "content").join(classes, "content")
     several = same.groupBy("doc_id").agg(F.min("first").alias("dst"), F.max("first").alias("last")).where("dst < last")
     twins = same.join(several, "doc_id").select(F.col("first").alias("src"), "dst")
     stars = component_stars(compared.mapInPandas(links, "src long, dst long").unionByName(twins))
     stars = stars.select(F.col("id").alias("first"), "component")
     return (
-        made.select("doc_id", "n_shingles", "content")
-        .join(classes.drop("name"), "content", "left")
+        made.where("main")
+        .select("doc_id", "n_shingles", "content")
+        .join(classes, "content", "left")
         .join(stars, "first", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id"))
     )
