@@ -26,7 +26,7 @@ def _held_out(doc_id: str = "doc_id") -> F.Column:
 def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
     """The network fitted on labelled documents, without the fifth that is held out."""
     labels = _read(spark, root, "labels").where(~_held_out()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return quality.fit_quality(_read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(_read(spark, root, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

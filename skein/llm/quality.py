@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WIDTH, STEP, FILTERS = 12, 4, 16
-#: Labelled documents of each class that the network learns from, at most; chosen by a hash of their text.
+#: Labelled documents of each class that the network learns from, at most.
 SAMPLE_PER_CLASS = 2500
 #: Texts of the sample are read in stretches of this many bytes with the document's label; scoring has no such limit.
 BLOCK = 1 << 20
@@ -98,23 +98,25 @@ def fit_network(texts: list[str | None], labels: list[int], seed: int = 7) -> By
     return net
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> ByteNetwork:
-    """Fit on up to ``SAMPLE_PER_CLASS`` labelled rows of each class. Rows without a label of 0 or 1 are left out.
+def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> ByteNetwork:
+    """Fit on up to ``SAMPLE_PER_CLASS`` documents of each label, 0 or 1; other labels are left out.
 
-    With rows of one class only, or none, the network has nothing to learn and gives every text the same score.
+    The sample is drawn from the labels, by a hash of the id, before any text is read. With documents of one label
+    only, or none, the network has nothing to learn and gives every text the same score.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
-    sample = []
-    for kind in (0, 1):
-        order = F.xxhash64("text")
-        sample += rows.where(F.col("label") == kind).orderBy(order, "text").limit(SAMPLE_PER_CLASS).collect()
-    labels = [r["label"] for r in sample]
-    if len(set(labels)) < 2:
+    marks = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{label}`").cast("int").alias("label"))
+    drawn = [marks.where(F.col("label") == kind).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS) for kind in (0, 1)]
+    texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"))
+    # two small samples: safe to send to every task
+    sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("id", "text", "label").collect()
+    sample.sort(key=lambda r: (r["id"], r["text"] or ""))
+    found = [r["label"] for r in sample]
+    if len(set(found)) < 2:
         net = ByteNetwork.new()
         net.out[:] = 0
-        net.out_bias = 4.0 if labels[:1] != [0] else -4.0
+        net.out_bias = 4.0 if found[:1] != [0] else -4.0
         return net
-    return fit_network([r["text"] for r in sample], labels)
+    return fit_network([r["text"] for r in sample], found)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text", into: str = "score") -> DataFrame:

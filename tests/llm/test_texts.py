@@ -135,6 +135,8 @@ def test_quality_of_held_out_documents(spark, sf01):
 def test_quality_without_two_classes(spark, label):
     from skein.llm.quality import fit_quality, score_quality
 
-    docs = spark.createDataFrame([Row(text="a", quality=label), Row(text=None, quality=label), Row(text="x" * 100_000, quality=None)], "text string, quality int")
-    got = {r.score for r in score_quality(docs, fit_quality(docs)).collect()}
+    texts = [Row(doc_id=1, text="a"), Row(doc_id=2, text=None), Row(doc_id=3, text="x" * 100_000), Row(doc_id=None, text="b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    marks = spark.createDataFrame([(1, label), (2, label), (3, None), (None, label)], "doc_id long, quality int")
+    got = {r.score for r in score_quality(docs, fit_quality(docs, marks)).collect()}
     assert len(got) == 1 and (got.pop() > 0.5) == (label != 0)
