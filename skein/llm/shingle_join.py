@@ -103,7 +103,7 @@ class Scheme:
 
     def keys(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray, int, int]]:
         """For each band in which a set can meet others: the band, its keys, how many of them are of the one-deletion
-        neighbourhood and come first, and how many segments the set need not look others up by."""
+        neighbourhood and come first, and how many segments the set need not look others up by; -1 if it can only be found."""
         size = len(found)
         if size < self.least:
             return
@@ -122,7 +122,7 @@ class Scheme:
             salt = _mix(np.uint64(band << 32) + np.arange(n, dtype=np.uint64))
             near = _mix((inside[0] - value[: counts[0]]) ^ salt[0])
             # the smaller of two sets looks up the larger one, and does so in its own band
-            spare = n - self.most_apart(size) - 1 + bool(counts[0]) if band == own else n + 1
+            spare = n - self.most_apart(size) - 1 + bool(counts[0]) if band == own else -1
             yield band, np.concatenate((near, _mix(inside ^ salt))).view(np.int64), len(near), spare
             band -= 1
 
@@ -206,14 +206,18 @@ def join_similar(docs: DataFrame, percent: int = 80, words: int = 5, doc_id: str
     known = made.where("doc_id is not null and content is not null")
     classes = known.groupBy("content").agg(F.min("doc_id").alias("first"))
     # equal sets go by one short name in a band and so count once; should two sets share it, both are compared
-    keyed = known.select("name", "near", "spare", F.posexplode("keys").alias("at", "key"))
-    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.count("*").alias("cost"))
-    met = keyed.join(shared.where("least < most"), "key").withColumn("segment", F.greatest(F.lit(-1), F.col("at") - F.col("near")))
-    met = met.select("key", "name", "segment", "spare", "least", "cost").checkpoint()
-    costs = met.groupBy("name", "segment").agg(F.max("cost").alias("cost"), F.max("spare").alias("spare"))
+    # what a row is for its set goes in one number: how many segments can be left out, then which one it is of
+    place = F.expr("shiftleft(bigint(spare), 32) + greatest(at - near, -1) + 1").alias("place")
+    keyed = known.select("name", "near", "spare", F.posexplode("keys").alias("at", "key")).select("key", "name", place)
+    # dealt out once, for the counts and for the join with them; a set has many keys, so none is a large share of all
+    keyed = keyed.where("key is not null").repartition("key")
+    shared = keyed.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.count("*").alias("cost"), F.max("place").alias("last"))
+    met = keyed.join(shared.where("least < most and last >= 0").drop("most", "last"), "key").checkpoint()
+    segment, spare = F.col("place").bitwiseAND(0xFFFFFFFF).alias("segment"), F.shiftright("place", 32).alias("spare")
+    costs = met.where("place >= 0").groupBy("name", segment, spare).agg(F.max("cost").alias("cost"))
     dearest = Window.partitionBy("name").orderBy(F.desc("cost"), "segment")
     looks = costs.withColumn("n", F.row_number().over(dearest)).where("n > spare").select("name", "segment")
-    looked_up = met.join(looks, ["name", "segment"], "left_semi").select("key").distinct()
+    looked_up = met.where("place >= 0").select("key", "name", segment).join(looks, ["name", "segment"], "left_semi").select("key").distinct()
     candidates = met.join(looked_up, "key", "left_semi").where("name <> least").select(F.col("name").alias("src"), F.col("least").alias("dst"))
     family = component_stars(candidates)
     family = family.unionByName(family.select(F.col("component").alias("id"), "component").distinct())
