@@ -46,14 +46,18 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """``threshold, fpr, tpr, auc``: one point per distinct score plus a first point at +infinity."""
+    """``threshold, fpr, tpr, auc``: one point per distinct score plus a first point at +infinity.
+
+    A rate is 0 where no row has its label.
+    """
     counts = _score_counts(df, label, score)
     top = counts.unionByName(counts.sparkSession.createDataFrame([(float("inf"), 0, 0)], counts.schema))
     cum = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tot = Window.partitionBy()
     pts = top.select("threshold", F.sum("p").over(cum).alias("tp"), F.sum("n").over(cum).alias("fp"),
                      F.sum("p").over(tot).alias("P"), F.sum("n").over(tot).alias("N"))
-    pts = pts.select("threshold", (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr"))
+    pts = pts.select("threshold", F.coalesce(F.try_divide("fp", "N"), F.lit(0.0)).alias("fpr"),
+                     F.coalesce(F.try_divide("tp", "P"), F.lit(0.0)).alias("tpr"))
     order = Window.orderBy("fpr", "tpr", F.desc("threshold"))
     seg = pts.withColumn("pf", F.lag("fpr").over(order)).withColumn("pt", F.lag("tpr").over(order))
     area = F.coalesce((F.col("fpr") - F.col("pf")) * (F.col("tpr") + F.col("pt")) / 2, F.lit(0.0))

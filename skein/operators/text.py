@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import WHITESPACE_CLASS
 from skein.operators.relational import bounded_broadcast
+from skein.session import checkpoint_root
 
-PIECE_PATTERN = r"(?:[A-Za-z0-9]|(?<=[0-9])\.(?=[0-9]))+|(?s:.)"
+# Possessive repeats need no stack, so a run of letters may have any length.
+PIECE_PATTERN = r"[A-Za-z0-9]++(?:(?<=[0-9])\.(?=[0-9])[A-Za-z0-9]++)*+|(?s:.)"
 RUN_START = "^[A-Za-z0-9]"
 WHITESPACE_CHAR = "^" + WHITESPACE_CLASS + "$"
 MAX_DICTIONARY_TERMS = 5_000_000
@@ -275,11 +277,14 @@ def sequence_runs(df: DataFrame, group: str, order: str, n: int, partitions: int
     """Add ``run = floor((position in group by order - 1) / n)`` without sorting a whole group in one task.
 
     Rows are range-partitioned by (group, order); each task numbers its rows locally and a
-    small table of per-task counts gives every task its offset within each group.
+    small table of per-task counts gives every task its offset within each group. The ranges are saved first, as
+    each evaluation would draw other borders.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, group, order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     local = Window.partitionBy("_part", group).orderBy(order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     counts = numbered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))

@@ -120,8 +120,8 @@ def write_table_partition(df: DataFrame, name: str, by: Sequence[str]) -> None:
     """Add partitions to a partitioned catalog table, replacing those being rewritten."""
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+        writer = df.select(*spark.table(name).columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.insertInto(name, overwrite=True)
     else:
         df.write.partitionBy(*by).format("parquet").saveAsTable(name)
 

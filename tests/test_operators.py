@@ -143,3 +143,26 @@ def test_sql_stage_and_column_stage(spark, scratch):
     model = Pipeline(stages=[ColumnExpression("a", "twice", "__INPUT__ * 2")]).fit(df)
     model.write().overwrite().save(f"{scratch}/m")
     assert [r.twice for r in PipelineModel.load(f"{scratch}/m").transform(df).collect()] == [2, 4]
+
+
+def test_roc_curve_with_one_label_only(spark):
+    from skein.operators.evaluation import roc_curve
+
+    rows = roc_curve(spark.createDataFrame([(1, 0.5), (1, 0.7)], "label int, score double")).collect()
+    assert len(rows) == 3 and all(r.fpr == 0 for r in rows)
+
+
+def test_values_are_counted_across_columns(spark):
+    from skein.operators.relational import cell_value_counts
+
+    got = {(r["value"], r["count"]) for r in cell_value_counts(spark.createDataFrame([("x", "y"), ("y", "y")], "a string, b string")).collect()}
+    assert got == {("x", 1), ("y", 3)}
+
+
+def test_time_beyond_all_timestamps_is_not_accepted(spark):
+    from skein.streaming.transforms import parse_hits
+
+    # made-up hits; the first time lies outside of what a timestamp holds
+    hit = '{"appkey":"a","gid":"g","method":"m","timestamp":%s}'
+    rows = parse_hits(spark.createDataFrame([(hit % "1e15",), (hit % "1770000000.5",)], "value string")).collect()
+    assert [r.accepted for r in rows] == [False, True]

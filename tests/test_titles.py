@@ -102,3 +102,17 @@ def test_join_plan_agrees_with_inline_plan(spark, data):
     a = {r.product_id: r.tokens for r in T.segment(docs, "product_id", "title", lex).collect()}
     b = {r.product_id: r.tokens for r in T.segment_with_join(docs, "product_id", "title", lex).collect()}
     assert a == b
+
+
+def test_merged_runs_match_sql_on_more_rows(spark, sf01):
+    assert_same(P.merge_short_titles(spark, sf01), sf01, P.MERGE_SHORT_TITLES_SQL)
+
+
+def test_long_run_of_letters_is_one_piece(spark):
+    from pyspark.sql import functions as F
+
+    from skein.operators.text import PIECE_PATTERN
+
+    text = "a1" * 50_000
+    got = spark.createDataFrame([(text + "。1.5kg 2.",)], "t string").select(F.regexp_extract_all("t", F.lit(PIECE_PATTERN), 0).alias("p")).first()
+    assert got.p == [text, "。", "1.5kg", " ", "2", "."]
