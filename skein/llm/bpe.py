@@ -37,7 +37,7 @@ WINDOW_CHARS = 64
 LEAF_THREADS = 2
 
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Longer words are encoded each time.
 REMEMBERED_CHARS = 64
 
