@@ -37,34 +37,59 @@ def fit_lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     return counts.where((F.col("count") >= LEAST_DOCUMENTS) & (F.col("count") <= most)).select("word")
 
 
+def sample_words(text: Column) -> Column:
+    """All that a fingerprint needs of a text: the thinning rate's power and the hashes of the words left at that rate.
+
+    This is small whatever the text's length, so it can be saved or shuffled in the text's place.
+    """
+
+    def thin(words: Column) -> Column:
+        power = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(words), F.lit(1)) / SUBSETS))).cast("int")
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), power) - 1
+        rate = F.struct(power.alias("power"), mask.alias("mask"))
+        left = F.transform(F.array(rate), lambda r: F.struct(r["power"].alias("power"), F.filter(words, lambda w: w.bitwiseAND(r["mask"]) == 0).alias("words")))
+        return left[0]
+
+    # inside a lambda the words are found once, however often they are used
+    return F.transform(F.array(_words(text)), thin)[0]
+
+
+def keep_known(samples: DataFrame, lexicon: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """Leave only lexicon words in columns that ``sample_words`` made. All rows and other columns stay.
+
+    ``key`` is never null, and rows with equal keys have equal texts.
+    """
+    tagged = [F.struct(F.lit(n).alias("n"), F.col(c)["words"].alias("words")) for n, c in enumerate(columns)]
+    each = samples.select(F.col(key).alias("_key"), F.explode(F.array(*tagged)).alias("t"))
+    word = each.select("_key", "t.n", F.explode("t.words").alias("word"))
+    sets = [F.array_sort(F.collect_set(F.when(F.col("n") == n, F.col("word")))).alias(f"_known{n}") for n in range(len(columns))]
+    found = word.join(lexicon, "word", "left_semi").groupBy("_key").agg(*sets)
+    rates = samples.select(*[F.col(c)["power"].alias(c) if c in columns else F.col(c) for c in samples.columns])
+    none = F.array().cast("array<bigint>")
+    known = {c: F.struct(F.col(c).alias("power"), F.coalesce(f"_known{n}", none).alias("words")).alias(c) for n, c in enumerate(columns)}
+    return rates.join(found, F.col(key) == F.col("_key"), "left").select(*[known.get(c, F.col(c)) for c in samples.columns])
+
+
+def digest(column: str) -> Column:
+    """The fingerprint that belongs to known words: the thinning rate's power, a colon and the subsets' hashes; then the
+    same for the next rate. A subset without words is '-'."""
+    # the top bits of a word choose its subset, the low ones the rate
+    subset = "filter({c}.words, w -> shiftrightunsigned(w, {top}) = s and (w & (shiftleft(1L, {c}.power + {k}) - 1)) = 0)"
+    hashes = f"transform(sequence(0, {{last}}), s -> nullif(hex(xxhash64({subset})), hex(xxhash64(cast(array() as array<bigint>)))))"
+    rate = f"concat({{c}}.power + {{k}}, ':', array_join({hashes}, ' ', '-'))"
+    return F.concat_ws(" | ", *[F.expr(rate.format(c=column, k=k, last=SUBSETS - 1, top=64 - _BITS)) for k in (0, 1)])
+
+
 def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str], key: str) -> DataFrame:
     """Fingerprints of one or more text columns: ``key`` and, for each item of ``texts``, its new name.
 
-    ``texts`` maps text columns to names. Rows with equal ``key`` must have equal texts and give one row.
-    A text without lexicon words has the fingerprint of the empty text. A fingerprint is the thinning rate's power, a
-    colon and the subsets' hashes; then the same for the next rate. A subset without words is '-'.
+    ``texts`` maps text columns to names. Rows with equal ``key`` must have equal texts. A text without lexicon words
+    has the fingerprint of an equally long text without any.
     """
-    thinned = []
-    for n, column in enumerate(texts):
-        words = _words(F.col(f"`{column}`"))
-        thinned.append(F.struct(F.lit(n).alias("n"), words.alias("words")))
-    each = docs.select(F.col(f"`{key}`").alias("key"), F.explode(F.array(*thinned)).alias("t")).select("key", "t.n", "t.words")
-    power = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size("words"), F.lit(1)) / SUBSETS))).cast("int")
-    each = each.select("key", "n", "words", power.alias("power"))
-    each = each.select("key", "n", "power", F.expr("filter(words, w -> (w & (shiftleft(1L, power) - 1)) = 0)").alias("words"))
-    word = each.select("key", "n", "power", F.explode_outer("words").alias("word"))
-    kept = word.join(lexicon.withColumn("known", F.lit(True)), "word", "left")
-    sets = kept.groupBy("key", "n", "power").agg(F.array_sort(F.collect_set(F.when(F.col("known"), F.col("word")))).alias("words"))
-    # the top bits choose the subset, the low ones the rate
-    hashes = (
-        "concat(power + {0}, ':', array_join(transform(sequence(0, {1}), s -> nullif(hex(xxhash64("
-        "filter(words, w -> shiftrightunsigned(w, {2}) = s and (w & (shiftleft(1L, power + {0}) - 1)) = 0))), '{3}')), ' ', '-'))"
-    )
-    none = docs.sparkSession.sql("select hex(xxhash64(cast(array() as array<bigint>)))").first()[0]
-    both = [F.expr(hashes.format(k, SUBSETS - 1, 64 - _BITS, none)) for k in (0, 1)]
-    made = sets.select("key", "n", F.concat_ws(" | ", *both).alias("fingerprint"))
-    columns = [F.max(F.when(F.col("n") == n, F.col("fingerprint"))).alias(name) for n, name in enumerate(texts.values())]
-    return made.groupBy("key").agg(*columns).withColumnRenamed("key", key)
+    names = [f"_sample{n}" for n in range(len(texts))]
+    samples = docs.select(F.col(f"`{key}`").alias("_id"), F.xxhash64(F.col(f"`{key}`")).alias("_row"), *[sample_words(F.col(f"`{c}`")).alias(n) for c, n in zip(texts, names, strict=True)])
+    known = keep_known(samples, lexicon, names, "_row")
+    return known.select(F.col("_id").alias(key), *[digest(n).alias(name) for n, name in zip(names, texts.values(), strict=True)])
 
 
 def likeness(a: str, b: str) -> Column:
