@@ -19,6 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.session import checkpoint_root
+
+#: Parts that each host's pages are dealt out to, so that a large site is not one task's work.
+HOST_PARTS = 256
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -141,6 +146,9 @@ def fixed_slots(pages: DataFrame, page: str = "html", url: str = "url") -> DataF
         F.sum("link_chars").alias("link_chars"),
         (F.min("text_hash") != F.max("text_hash")).alias("changes"),
     )
+    # used three times below, and far smaller than the pages
+    checkpoint_root(pages.sparkSession)
+    tokens = tokens.checkpoint()
     classes = tokens.groupBy("host", "vector").agg(F.count("*").alias("size"), F.max("pages").alias("pages"))
     template = classes.groupBy("host").agg(
         F.max_by("vector", F.struct(F.col("size") * F.col("pages"), "vector")).alias("vector")
@@ -163,6 +171,8 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url", into: s
         for htmls, fixed in batches:
             yield pd.Series([main_text(h, frozenset(f) if f is not None else frozenset()) for h, f in zip(htmls, fixed, strict=True)], dtype=object)
 
-    fixed = fixed_slots(pages, page, url).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
-    joined = pages.withColumn("_at", _host(url)).join(fixed, F.col("_at") == F.col("_host"), "left")
-    return joined.withColumn(into, text(F.col(f"`{page}`"), F.col("_slots"))).drop("_at", "_host", "_slots")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    fixed = fixed_slots(pages, page, url).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"), parts.alias("_of"))
+    placed = pages.withColumn("_at", _host(url)).withColumn("_part", F.pmod(F.xxhash64(F.col(f"`{url}`"), F.col(f"`{page}`")), F.lit(HOST_PARTS)).cast("int"))
+    joined = placed.join(fixed, (F.col("_at") == F.col("_host")) & (F.col("_part") == F.col("_of")), "left")
+    return joined.withColumn(into, text(F.col(f"`{page}`"), F.col("_slots"))).drop("_at", "_host", "_slots", "_part", "_of")
