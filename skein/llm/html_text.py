@@ -113,13 +113,16 @@ def _slot_rows(host: str, page: int, text: str) -> list[tuple]:
 
 
 def main_text(page: str | None, fixed: frozenset[str] = frozenset()) -> str:
-    """Main text of one page, without the slots named in ``fixed``: one line a block, '' if there is none."""
+    """Main text of one page, one line a block, '' if there is none.
+
+    Text directly in a slot named in ``fixed`` is left out; slots inside it count on their own.
+    """
     blocks, open_block = [], []
     for names, aside, _, part in _segments(page or ""):
         if not part:
             blocks.append("".join(open_block))
             open_block = []
-        elif not aside and not (fixed and any("/".join(names[:k]) in fixed for k in range(1, len(names) + 1))):
+        elif not aside and not (fixed and "/".join(names) in fixed):
             open_block.append(part)
     blocks.append("".join(open_block))
     lines = (_SPACE.sub(" ", html.unescape(b)).strip() for b in blocks)

@@ -52,6 +52,13 @@ def test_template_is_left_out(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("first", ["<a href=#c>Skip to content</a>", "<h1>Site name</h1>"])
+def test_fixed_text_around_an_article_leaves_the_article(spark, first):
+    rows = [(f"https://a.example/{i}", f"<html><body>{first}<article><p>Story number {i}</p></article></body></html>") for i in range(6)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in got) == [f"Story number {i}" for i in range(6)]
+
+
 def _line(r, words):
     return " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(words))
 
