@@ -1,11 +1,14 @@
 """Main text of web pages, found by deducing each site's page template.
 
-Elements that occur equally often on every page of a host were written by its template, not by an author.
-They are found by equivalence classes: the occurrence vector of an element over the host's pages is summed up
-as one number, elements with equal vectors form a class, and the largest class is the template. Its elements
-nest into slots. A slot holds page content unless its role says otherwise (menu, footer, advert, ...), it is
-mostly links, or its text is the same on all pages while another slot's text changes. The text of the
-remaining slots is the page's main text.
+Elements that recur on enough pages of a host, equally often on each, were written by its template, not by an author.
+They are found by equivalence classes: the occurrence vector of an element over the host's pages is summed up as one
+number, and elements with equal vectors form a class. Each class that recurs is a part of the template; parts that only
+some pages have, such as a notice, nest in those that all have. An element's name leaves out ids and classes that
+few pages share, so that 'post-123' and 'post-124' are one slot.
+
+A slot holds page content unless its role says otherwise (menu, footer, advert, ...), it is mostly links, or its text
+is the same on all pages that have it while their other text changes. The text of the remaining slots is the page's
+main text.
 """
 
 from __future__ import annotations
@@ -53,17 +56,26 @@ ASIDE_WORDS = frozenset(
     " form search login pagination".split()
 )
 
-SLOTS = "host string, page long, slot string, n long, chars long, link_chars long, text_hash long"
+#: Stands for text outside all containers.
+BARE = "-"
+#: A class or id names a slot, and a slot is the template's, on this share of a host's pages and on this many pages.
+RECURS_SHARE, RECURS_PAGES = 0.05, 3
+#: What fewer than this share of a host's pages have can be one article under several addresses.
+COMMON_SHARE = 0.25
 
+SLOTS = "host string, page long, slot string, n long, chars long, link_chars long, text_hash long, page_chars long, page_hash long"
 
-def _segments(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
-    """The page's texts in order: names of the containers around it, whether one is an aside, whether it is a link.
 
-    An empty text marks the border of a block.
+def _segments(page: str, marks: frozenset[str] | None = None, kept: frozenset[str] = frozenset()) -> Iterator[tuple[str, int, bool, str]]:
+    """The page's texts in order: the slot around it, whether that is an aside (1 by its name, 2 by its tag), whether it is a link.
+
+    A slot is the path of containers, one a line: tag, then classes and ids, of which only ``marks`` count if given.
+    A '?' stands before containers whose name marks an aside, unless ``kept`` has them. An empty text marks the border
+    of a block.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, name, aside
+    stack: list[tuple[str, str, int]] = []  # tag, slot, aside
     links, at = 0, 0
-    here: tuple[tuple[str, ...], bool] = ((), False)
+    here: tuple[str, int] = ("", 0)
     for m in _TOKEN.finditer(page):
         if m.start() > at:
             yield *here, links > 0, page[at : m.start()]
@@ -87,42 +99,53 @@ def _segments(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
                 continue
             del stack[depth:]
         else:
-            marks = " ".join(next(filter(None, c), "") for c in _CLASS.findall(m["attrs"])).lower()
-            aside = tag in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
-            aside = aside or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
-            stack.append((tag, f"{tag}.{marks}" if marks else tag, aside))
-        here = tuple(name for _, name, _ in stack), any(x for _, _, x in stack)
+            words = " ".join(next(filter(None, c), "") for c in _CLASS.findall(m["attrs"])).lower() if m["attrs"] else ""
+            named = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+            name = " ".join([f"?{tag}" if named else tag, *sorted(w for w in set(words.split()) if marks is None or w in marks)])
+            slot = f"{stack[-1][1]}\n{name}" if stack else name
+            aside = 2 if tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)) else int(named and slot not in kept)
+            stack.append((tag, slot, max(aside, stack[-1][2] if stack else 0)))
+        here = stack[-1][1:] if stack else ("", 0)
     if page[at:]:
         yield *here, links > 0, page[at:]
 
 
 def _slot_rows(host: str, page: int, text: str) -> list[tuple]:
-    """For each container of a page: how often it occurs, and the texts directly in it."""
+    """For each container of a page: how often it occurs, and the texts directly in it.
+
+    The row '' stands for the page, and those that start with a space for the classes and ids on it.
+    """
     slots: dict[str, list] = {}
-    last: tuple[str, ...] = ()
-    for names, aside, link, part in _segments(text):
-        if names != last and len(names) > len(last):
-            slots.setdefault("/".join(names), [0, 0, 0, []])[0] += 1
-        last = names
-        if not aside and (part := part.strip()):
-            s = slots.setdefault("/".join(names), [1, 0, 0, []])
+    plain, named, last = [], [], ""
+    for slot, aside, link, part in _segments(text):
+        if slot != last and slot.count("\n") >= last.count("\n") + bool(last):
+            slots.setdefault(slot, [0, 0, 0, []])[0] += 1
+        last = slot
+        if aside < 2 and (part := part.strip()):
+            s = slots.setdefault(slot, [1, 0, 0, []])
             s[1] += len(part)
             s[2] += len(part) * link
             s[3].append(part)
-    return [(host, page, k, n, c, lc, xxhash.xxh3_64_intdigest("\n".join(t)) >> 1) for k, (n, c, lc, t) in slots.items()]
+            (named if aside else plain).append(part)
+    texts = plain or named
+    whole = sum(map(len, texts)), xxhash.xxh3_64_intdigest("\n".join(texts)) >> 1
+    marks = {m for slot in slots for m in slot.rpartition("\n")[2].split(" ")[1:]}
+    rows = [(host, page, k or BARE, n, c, lc, xxhash.xxh3_64_intdigest("\n".join(t)) >> 1, *whole) for k, (n, c, lc, t) in slots.items()]
+    return rows + [(host, page, k, 1, 0, 0, 0, 0, 0) for k in ("", *(f" {m}" for m in marks))]
 
 
-def main_text(page: str | None, fixed: frozenset[str] = frozenset()) -> str:
+def main_text(page: str | None, fixed: frozenset[str] = frozenset(), marks: frozenset[str] | None = None, kept: frozenset[str] = frozenset()) -> str:
     """Main text of one page, one line a block, '' if there is none.
 
-    Text directly in a slot named in ``fixed`` is left out; slots inside it count on their own.
+    Text directly in a slot named in ``fixed`` is left out; slots inside it count on their own. ``marks`` are the classes
+    and ids that slot names have, and ``kept`` the slots that hold main text in spite of their name.
     """
     blocks, open_block = [], []
-    for names, aside, _, part in _segments(page or ""):
+    for slot, aside, _, part in _segments(page or "", marks, kept):
         if not part:
             blocks.append("".join(open_block))
             open_block = []
-        elif not aside and not (fixed and "/".join(names) in fixed):
+        elif not aside and (slot or BARE) not in fixed:
             open_block.append(part)
     blocks.append("".join(open_block))
     lines = (_SPACE.sub(" ", html.unescape(b)).strip() for b in blocks)
@@ -133,8 +156,8 @@ def _host(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
-def fixed_slots(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
-    """Slots of each host's template that hold no page content: (host, slots)."""
+def site_templates(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
+    """What ``main_text`` needs to know of each host: (host, fixed, marks, kept)."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -142,40 +165,59 @@ def fixed_slots(pages: DataFrame, page: str = "html", url: str = "url") -> DataF
             yield pd.DataFrame(found, columns=[c.split()[0] for c in SLOTS.split(", ")])
 
     source = pages.select(_host(url).alias("host"), F.xxhash64(F.col(url), F.col(page)).alias("page"), F.col(page).alias("html"))
+    sums = [F.sum(c).alias(c) for c in ("chars", "link_chars", "page_chars")]
+    # sums of vectors are the vectors of joined slots
     tokens = source.mapInPandas(rows, SLOTS).groupBy("host", "slot").agg(
-        F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
+        F.sum(F.xxhash64("page").cast("decimal(20,0)") * F.col("n").cast("decimal(10,0)")).cast("decimal(38,0)").alias("vector"),
         F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"),
-        F.sum("link_chars").alias("link_chars"),
-        (F.min("text_hash") != F.max("text_hash")).alias("changes"),
+        *sums,
+        *[f(c).alias(f"{name}_{c}") for c in ("n", "text_hash", "page_hash") for name, f in (("min", F.min), ("max", F.max))],
     )
-    # used three times below, and far smaller than the pages
+    # used several times below, and far smaller than the pages
     checkpoint_root(pages.sparkSession)
     tokens = tokens.checkpoint()
-    classes = tokens.groupBy("host", "vector").agg(F.count("*").alias("size"), F.max("pages").alias("pages"))
-    template = classes.groupBy("host").agg(
-        F.max_by("vector", F.struct(F.col("size") * F.col("pages"), "vector")).alias("vector")
-    )
-    slots = tokens.join(template, ["host", "vector"]).where(F.col("chars") > 0)
-    changing = slots.groupBy("host").agg(F.max("changes").alias("any_changes"))
-    return (
-        slots.join(changing, "host")
-        .where((F.col("link_chars") * 2 > F.col("chars")) | (F.col("any_changes") & ~F.col("changes")))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    enough = F.least("pages", F.greatest(F.lit(RECURS_PAGES), F.ceil(F.col("pages") * RECURS_SHARE)))
+    hosts = tokens.where("slot = ''").select("host", F.col("pages").alias("all_pages"), enough.alias("enough"))
+    marks = tokens.where("slot like ' %'").join(hosts, "host").where("pages >= enough").groupBy("host").agg(F.collect_set(F.substring("slot", 2, 1_000_000)).alias("marks"))
+    hosts = hosts.join(marks, "host", "left").withColumn("marks", F.coalesce("marks", F.array().cast("array<string>")))
+
+    def general(container: F.Column) -> F.Column:
+        return F.array_join(F.filter(F.split(container, " "), lambda m, i: (i == 0) | F.array_contains("marks", m)), " ")
+
+    slots = tokens.where("slot <> '' and slot not like ' %'").join(hosts, "host")
+    slots = slots.withColumn("slot", F.array_join(F.transform(F.split("slot", "\n"), general), "\n")).groupBy("host", "slot", "all_pages", "enough").agg(
+        F.sum("vector").cast("decimal(38,0)").alias("vector"),
+        F.sum("pages").alias("pages"),
+        *sums,
+        (F.min("min_n") == F.max("max_n")).alias("even"),
+        (F.min("min_text_hash") != F.max("max_text_hash")).alias("changes"),
+        (F.min("min_page_hash") != F.max("max_page_hash")).alias("page_changes"),
     )
+    classes = slots.groupBy("host", "vector").agg((F.sum("chars") * 2 > F.max("page_chars")).alias("most"))
+    rare = F.col("pages") < F.col("all_pages") * COMMON_SHARE
+    template = slots.join(classes, ["host", "vector"]).where(F.col("even") & (F.col("chars") > 0) & (F.col("pages") >= F.col("enough")) & ~(rare & F.col("most")))
+    # links in an article that only some pages have are its author's
+    own = (F.col("pages") < F.col("all_pages")) & F.col("slot").rlike(r"(^|\n)\??(article|main)\b")
+    fixed = template.where(((F.col("link_chars") * 2 > F.col("chars")) & ~own) | (F.col("page_changes") & ~F.col("changes")))
+    fixed = fixed.groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("fixed"))
+    return fixed.join(hosts.select("host", "marks"), "host").withColumn("kept", F.lit(None).cast("array<string>"))
 
 
 def extract_text(pages: DataFrame, page: str = "html", url: str = "url", into: str = "text") -> DataFrame:
     """Add the main text of each page. Null, empty or text-free pages get ''; all other columns stay."""
+    known = ("fixed", "marks", "kept")
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, fixed in batches:
-            yield pd.Series([main_text(h, frozenset(f) if f is not None else frozenset()) for h, f in zip(htmls, fixed, strict=True)], dtype=object)
+    def text(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for htmls, *sites in batches:
+            out = []
+            for h, fixed, marks, kept in zip(htmls, *sites, strict=True):
+                none = frozenset()
+                out.append(main_text(h) if fixed is None and kept is None else main_text(h, frozenset(none if fixed is None else fixed), frozenset(marks), frozenset(none if kept is None else kept)))
+            yield pd.Series(out, dtype=object)
 
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
-    fixed = fixed_slots(pages, page, url).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"), parts.alias("_of"))
+    sites = site_templates(pages, page, url).select(F.col("host").alias("_host"), *[F.col(c).alias(f"_{c}") for c in known], parts.alias("_of"))
     placed = pages.withColumn("_at", _host(url)).withColumn("_part", F.pmod(F.xxhash64(F.col(f"`{url}`"), F.col(f"`{page}`")), F.lit(HOST_PARTS)).cast("int"))
-    joined = placed.join(fixed, (F.col("_at") == F.col("_host")) & (F.col("_part") == F.col("_of")), "left")
-    return joined.withColumn(into, text(F.col(f"`{page}`"), F.col("_slots"))).drop("_at", "_host", "_slots", "_part", "_of")
+    joined = placed.join(sites, (F.col("_at") == F.col("_host")) & (F.col("_part") == F.col("_of")), "left")
+    return joined.withColumn(into, text(F.col(f"`{page}`"), *[F.col(f"_{c}") for c in known])).drop("_at", "_host", "_part", "_of", *[f"_{c}" for c in known])

@@ -59,6 +59,14 @@ def test_fixed_text_around_an_article_leaves_the_article(spark, first):
     assert sorted(r.text for r in got) == [f"Story number {i}" for i in range(6)]
 
 
+def test_parts_of_the_template_that_some_pages_have_are_left_out(spark):
+    page = '<body>{hint}<article id="post-{i}" class="post"><div class=by>All rights reserved</div><p>Story number {i} told at some length</p></article></body>'
+    rows = [(f"https://a.example/{i}", page.format(i=i, hint="<div class=box>We are moving house</div>" * (i % 2))) for i in range(12)]
+    rows += [(f"https://b.example/{i}", page.format(i=f"{'abcdefgh'[i]}-slug", hint="")) for i in range(8)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert all(r.text.startswith("Story number") and "\n" not in r.text for r in got), got
+
+
 def _line(r, words):
     return " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(words))
 
