@@ -48,7 +48,9 @@ BLOCKS = CONTAINERS | frozenset(
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("head nav footer aside form dialog".split())
+ASIDE = frozenset("head nav footer aside dialog".split())
+#: Elements that are no aside whatever their class, id or role.
+STORY = frozenset("html body main article".split())
 #: Words in a class, id or role that mark an element as something other than main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner promo sponsor sponsored nav navigation menu breadcrumb breadcrumbs footer sidebar"
@@ -100,7 +102,7 @@ def _segments(page: str, marks: frozenset[str] | None = None, kept: frozenset[st
             del stack[depth:]
         else:
             words = " ".join(next(filter(None, c), "") for c in _CLASS.findall(m["attrs"])).lower() if m["attrs"] else ""
-            named = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+            named = tag not in STORY and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", f"{tag} {words}"))
             name = " ".join([f"?{tag}" if named else tag, *sorted(w for w in set(words.split()) if marks is None or w in marks)])
             slot = f"{stack[-1][1]}\n{name}" if stack else name
             aside = 2 if tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)) else int(named and slot not in kept)
@@ -200,7 +202,20 @@ def site_templates(pages: DataFrame, page: str = "html", url: str = "url") -> Da
     own = (F.col("pages") < F.col("all_pages")) & F.col("slot").rlike(r"(^|\n)\??(article|main)\b")
     fixed = template.where(((F.col("link_chars") * 2 > F.col("chars")) & ~own) | (F.col("page_changes") & ~F.col("changes")))
     fixed = fixed.groupBy("host").agg(F.sort_array(F.collect_set("slot")).alias("fixed"))
-    return fixed.join(hosts.select("host", "marks"), "host").withColumn("kept", F.lit(None).cast("array<string>"))
+    # a container that holds most of the text that changes is no aside, whatever its name
+    words, parts = F.col("chars") - F.col("link_chars"), F.split("slot", "\n")
+    # where nothing changes, as on a host's only page, all text counts
+    counted = slots.select("host", "slot", words.alias("all_words"), F.when(F.col("changes"), words).otherwise(0).alias("words"))
+    story = F.col("slot").rlike(r"(^|\n)(article|main)\b") & ~F.col("slot").contains("?")
+    whole = counted.groupBy("host").agg(F.sum("words").alias("host_words"), F.sum("all_words").alias("host_all"), F.max(story & (F.col("all_words") > 0)).alias("has_story"))
+    around = F.filter(F.sequence(F.lit(1), F.size(parts)), lambda k: F.startswith(F.element_at(parts, k), F.lit("?")))
+    inside = counted.where(F.col("slot").contains("?")).withColumn("slot", F.explode(F.transform(around, lambda k: F.array_join(F.slice(parts, 1, k), "\n"))))
+    inside = inside.groupBy("host", "slot").agg(F.sum("words").alias("words"), F.sum("all_words").alias("all_words")).join(whole, "host")
+    most = F.when(F.col("host_words") > 0, F.col("words") * 2 > F.col("host_words")).otherwise(F.col("all_words") * 2 > F.col("host_all"))
+    # next to an article, a container with such a word alone as its class or id is an aside however long it is: comments
+    plain = F.col("slot").rlike(rf"\n[^\n]* ({'|'.join(sorted(ASIDE_WORDS))})( [^\n]*)?$")
+    kept = inside.where(most & ~(F.col("has_story") & plain)).groupBy("host").agg(F.collect_set("slot").alias("kept"))
+    return hosts.select("host", "marks").join(fixed, "host", "left").join(kept, "host", "left").where("fixed is not null or kept is not null")
 
 
 def extract_text(pages: DataFrame, page: str = "html", url: str = "url", into: str = "text") -> DataFrame:

@@ -67,6 +67,17 @@ def test_parts_of_the_template_that_some_pages_have_are_left_out(spark):
     assert all(r.text.startswith("Story number") and "\n" not in r.text for r in got), got
 
 
+@pytest.mark.parametrize(
+    "around", ['<body class="has-sidebar"><div>{}</div>', '<body><div id="content" class="no-sidebar">{}</div>', '<body><article class="social-policy">{}</article>', '<body><form id="page">{}</form>']
+)
+def test_a_word_in_a_name_does_not_drop_the_article(spark, around):
+    text = "<p>Story number {} told at some length</p>"
+    page = around + '<div class="comments"><p>Nice, {}!</p></div></body>'
+    rows = [(f"https://{h}.example/{i}", page.format(text.format(i), i)) for h, n in (("a", 6), ("b", 1)) for i in range(n)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in got) == sorted(f"Story number {i} told at some length" for i in [*range(6), 0])
+
+
 def _line(r, words):
     return " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(words))
 
