@@ -34,5 +34,17 @@ def test_recall_ties_and_odd_vectors(spark):
     assert [i for _, i, _ in got[8050]] == [8060]
 
 
+def test_every_query_gets_its_rows(spark):
+    r = np.random.default_rng(3)
+    rows = [(i, r.normal(size=16).tolist()) for i in range(600)] + [(600, (r.normal(size=16) * 1e5).tolist())]
+    rows += [(1000 + i, r.normal(size=8).tolist()) for i in range(15)]  # fewer than a query asks for
+    want, got = _brute(rows, lambda i: i % 5 == 0, 20), {}
+    for x in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0, 20).collect():
+        got.setdefault(x.query_id, set()).add(x.vec_id)
+    assert {q: len(w) for q, w in want.items()} == {q: len(f) for q, f in got.items()}
+    assert all(got[q] == {i for _, i in want[q]} for q in want if q >= 1000)
+    assert sum(len(got[q] & {i for _, i in want[q]}) for q in want) >= 0.9 * sum(map(len, want.values()))
+
+
 def test_empty_table(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
