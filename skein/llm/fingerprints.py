@@ -5,8 +5,8 @@ not so rare that it may be a slip. A fingerprint is a list of hashes, one for ea
 of the lexicon; each covers the sorted distinct words that a text has in that subset. Texts that share most of
 their words agree in most subsets.
 
-Subsets thin out with a text's length, by halves, so that each holds about one word of it. A fingerprint keeps
-two neighbouring rates, so that texts of somewhat different length still compare.
+Subsets thin out with the number of lexicon words in a text, by halves, so that each holds about one of them: a text
+with no more of them than there are subsets keeps all. A fingerprint keeps two neighbouring rates, so that texts of somewhat different length still compare.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUBSETS = 32
+SUBSETS = 128
 #: Least inverse document frequency of a word, as the natural logarithm of documents over documents with it.
 LEAST_IDF = 2.0
 #: Least number of documents that must have a word.
@@ -23,7 +23,7 @@ LEAST_DOCUMENTS = 2
 _BITS = SUBSETS.bit_length() - 1
 
 
-def _words(text: Column) -> Column:
+def distinct_words(text: Column) -> Column:
     """Hashes of the distinct words of a text, in lower case."""
     found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w)))
@@ -32,42 +32,33 @@ def _words(text: Column) -> Column:
 def fit_lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     """Hashes of the words within the band, counted over all documents: (word)."""
     total = docs.count()
-    counts = docs.select(F.explode(_words(F.col(f"`{text}`"))).alias("word")).groupBy("word").count()
+    counts = docs.select(F.explode(distinct_words(F.col(f"`{text}`"))).alias("word")).groupBy("word").count()
     most = total / F.exp(F.lit(LEAST_IDF))
     return counts.where((F.col("count") >= LEAST_DOCUMENTS) & (F.col("count") <= most)).select("word")
 
 
-def sample_words(text: Column) -> Column:
-    """All that a fingerprint needs of a text: the thinning rate's power and the hashes of the words left at that rate.
-
-    This is small whatever the text's length, so it can be saved or shuffled in the text's place.
-    """
-
-    def thin(words: Column) -> Column:
-        power = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(words), F.lit(1)) / SUBSETS))).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), power) - 1
-        rate = F.struct(power.alias("power"), mask.alias("mask"))
-        left = F.transform(F.array(rate), lambda r: F.struct(r["power"].alias("power"), F.filter(words, lambda w: w.bitwiseAND(r["mask"]) == 0).alias("words")))
-        return left[0]
-
-    # inside a lambda the words are found once, however often they are used
-    return F.transform(F.array(_words(text)), thin)[0]
+def _thin(words: Column) -> Column:
+    """The thinning rate's power and the words left at that rate."""
+    power = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(words), F.lit(1)) / SUBSETS))).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), power) - 1
+    # inside a lambda the rate is found once, not for every word
+    rate = F.array(F.struct(power.alias("power"), mask.alias("mask")))
+    return F.transform(rate, lambda r: F.struct(r["power"].alias("power"), F.filter(words, lambda w: w.bitwiseAND(r["mask"]) == 0).alias("words")))[0]
 
 
-def keep_known(samples: DataFrame, lexicon: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """Leave only lexicon words in columns that ``sample_words`` made. All rows and other columns stay.
+def keep_known(docs: DataFrame, lexicon: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """Leave only lexicon words, thinned out by their number, in columns that ``distinct_words`` made.
 
-    ``key`` is never null, and rows with equal keys have equal texts.
+    All rows and other columns stay. ``key`` is never null, and rows with equal keys have equal texts.
     """
-    tagged = [F.struct(F.lit(n).alias("n"), F.col(c)["words"].alias("words")) for n, c in enumerate(columns)]
-    each = samples.select(F.col(key).alias("_key"), F.explode(F.array(*tagged)).alias("t"))
+    tagged = [F.struct(F.lit(n).alias("n"), F.col(c).alias("words")) for n, c in enumerate(columns)]
+    each = docs.select(F.col(key).alias("_key"), F.explode(F.array(*tagged)).alias("t"))
     word = each.select("_key", "t.n", F.explode("t.words").alias("word"))
     sets = [F.array_sort(F.collect_set(F.when(F.col("n") == n, F.col("word")))).alias(f"_known{n}") for n in range(len(columns))]
     found = word.join(lexicon, "word", "left_semi").groupBy("_key").agg(*sets)
-    rates = samples.select(*[F.col(c)["power"].alias(c) if c in columns else F.col(c) for c in samples.columns])
     none = F.array().cast("array<bigint>")
-    known = {c: F.struct(F.col(c).alias("power"), F.coalesce(f"_known{n}", none).alias("words")).alias(c) for n, c in enumerate(columns)}
-    return rates.join(found, F.col(key) == F.col("_key"), "left").select(*[known.get(c, F.col(c)) for c in samples.columns])
+    known = {c: _thin(F.coalesce(f"_known{n}", none)).alias(c) for n, c in enumerate(columns)}
+    return docs.drop(*columns).join(found, F.col(key) == F.col("_key"), "left").select(*[known.get(c, F.col(c)) for c in docs.columns])
 
 
 def digest(column: str) -> Column:
@@ -84,18 +75,18 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str], key:
     """Fingerprints of one or more text columns: ``key`` and, for each item of ``texts``, its new name.
 
     ``texts`` maps text columns to names. Rows with equal ``key`` must have equal texts. A text without lexicon words
-    has the fingerprint of an equally long text without any.
+    has the fingerprint of any other without them.
     """
-    names = [f"_sample{n}" for n in range(len(texts))]
-    samples = docs.select(F.col(f"`{key}`").alias("_id"), F.xxhash64(F.col(f"`{key}`")).alias("_row"), *[sample_words(F.col(f"`{c}`")).alias(n) for c, n in zip(texts, names, strict=True)])
-    known = keep_known(samples, lexicon, names, "_row")
+    names = [f"_words{n}" for n in range(len(texts))]
+    found = docs.select(F.col(f"`{key}`").alias("_id"), F.xxhash64(F.col(f"`{key}`")).alias("_row"), *[distinct_words(F.col(f"`{c}`")).alias(n) for c, n in zip(texts, names, strict=True)])
+    known = keep_known(found, lexicon, names, "_row")
     return known.select(F.col("_id").alias(key), *[digest(n).alias(name) for n, name in zip(names, texts.values(), strict=True)])
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal subsets, from 0 to 1, among those where either fingerprint has words.
 
-    Equal fingerprints have 1. Texts whose lengths are too far apart for a common rate have 0.
+    Equal fingerprints have 1. Texts whose numbers of lexicon words are too far apart for a common rate have 0.
     """
     return F.expr(
         f"""case when `{a}` = `{b}` then 1.0d else coalesce(array_max(flatten(transform(split(`{a}`, ' [|] '), x ->

@@ -148,6 +148,17 @@ def test_fingerprints(spark):
     assert np.mean([x.near > x.other for x in own]) > 0.95
 
 
+def test_fingerprints_rest_on_all_telling_words(spark):
+    r = random.Random(10)
+    common, rare = [_line(r, 1) for _ in range(1500)], [_line(r, 1) for _ in range(900)]
+    told = [r.sample(rare, 60) for _ in range(60)]
+    rows = [(i, " ".join(common + t), " ".join(common + t[:50]), " ".join(common + told[i - 1])) for i, t in enumerate(told)]
+    docs = spark.createDataFrame(rows, "id long, text string, near string, other string")
+    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "near": "b", "other": "c"}, "id")
+    got = made.select(fingerprints.likeness("a", "b").alias("near"), fingerprints.likeness("a", "c").alias("other")).collect()
+    assert len(got) == 60 and all(x.near > 0.5 > x.other for x in got)
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     got = {r.doc_id: r for r in jobs.document_quality(spark, sf01).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
