@@ -27,7 +27,7 @@ _NO_ID = -(2**63)
 
 def chunks(text: str) -> Iterator[tuple[int, int, int]]:
     """Start, stop and hash of each chunk of a text, without its last line break."""
-    if text.count(" ") + text.count("\n") < PASSAGE_WORDS - 1:
+    if len(text.split()) < PASSAGE_WORDS:
         return
     starts, words, rolled, powers = [0], [0], [0], [1]  # before each line
     for line in text.split("\n"):

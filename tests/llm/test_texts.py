@@ -125,6 +125,12 @@ def test_every_run_of_enough_words_holds_a_chunk():
             assert sum(words) < 50 or not words[a] or any(lines[a] in x for x in runs)
 
 
+@pytest.mark.parametrize("space", ["\t", "\u00a0"])
+def test_words_parted_by_other_spaces_make_a_passage(space):
+    text = _line(random.Random(12), 60).replace(" ", space)
+    assert [c[:2] for c in line_dedup.chunks(text)] == [(0, len(text))]
+
+
 def test_different_passages_stay(spark):
     r = random.Random(8)
     docs = [(i, "\n".join(_line(r, 60) for _ in range(3))) for i in range(5)]
