@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import bpe, html_text, line_dedup, nearest, packing, quality, shingle_join, token_counts
+from skein.llm import bpe, html_text, language, line_dedup, nearest, packing, phrases, quality, shingle_join, token_counts
 from skein.session import checkpoint_root
 
 #: A text is good at this probability or more.
@@ -19,8 +19,8 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
-def _held_out(doc_id: str = "doc_id") -> F.Column:
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def _held_out(folds: int = 5, fold: int = 0) -> F.Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
@@ -32,7 +32,7 @@ def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is good, with whether its label was held out from learning."""
     docs = quality.score_quality(_read(spark, root, "documents").select("doc_id", "text"), quality_network(spark, root))
-    return docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    return docs.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +77,15 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, with whether it was held out from learning."""
+    docs, held_out = _read(spark, root, "documents"), _held_out(4, 2)
+    found = language.predict_languages(docs.select("doc_id", "text"), language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 set phrases of each language that exceed chance most."""
+    return phrases.best_phrases(phrases.frequent_phrases(_read(spark, root, "documents")))
