@@ -183,8 +183,11 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     """
     key = F.xxhash64(F.col(f"`{doc_id}`"), F.length(f"`{text}`"))
     known = docs.where(F.col(f"`{lang}`").isNotNull() & (F.length(f"`{text}`") > 0)).select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"), key.alias("key"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    drawn = known.select("lang", "key").withColumn("n", order).where(F.col("n") <= TEXTS_PER_LANGUAGE).select("lang", "key").distinct()
+    drawn = known.select("lang", "key")
+    for group in (["lang", F.pmod("key", F.lit(64))], ["lang"]):  # a common language is thinned out in parts first
+        order = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        drawn = drawn.withColumn("n", order).where(F.col("n") <= TEXTS_PER_LANGUAGE).drop("n")
+    drawn = drawn.distinct()
     place = "int(1 + pmod(xxhash64(key, k), greatest(length(text) - {0}, 0) + 1))".format(WINDOW)
     stretches = F.expr(f"transform(sequence(1, {STRETCHES}), k -> substring(text, {place}, {WINDOW}))")
     # a bounded sample: safe to send to every task
