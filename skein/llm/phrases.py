@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -22,76 +23,111 @@ from pyspark.sql import functions as F
 
 from skein.llm.spelling import lower_ascii
 
-PIECE = re.compile(r"[.,;:!?\x0a-\x0d]+")
 NO_LANGUAGE = "und"
 #: Places in the bitmap of frequent phrases: 4 MiB.
 BITS = 1 << 25
-#: A task counts this many different phrases before it passes their counts on.
-HELD_PHRASES = 400_000
+#: A task counts this many different words, or the phrases in this many words in a row, before it passes counts on.
+HELD_WORDS, HELD_TEXT = 400_000, 3_000_000
 
+_BREAK = re.compile(r"[.,;:!?\x0a-\x0d]+")
 _BLOCK = 1 << 15  # bits in one of Spark's bitmaps
 
 
-class _Frequent(dict):
-    """Whether phrases of one language may be frequent, by the bitmap; remembered for those asked last."""
+def _words(text: str | None) -> Iterator[str]:
+    """Words in lower case (A to Z only), with a line feed for each punctuation mark or line end."""
+    return filter(None, _BREAK.sub(" \n ", lower_ascii(text or "")).replace("\t", " ").split(" "))
 
-    def __init__(self, lang: str, bitmap: np.ndarray):
-        self._seed, self._bitmap = zlib.crc32(f"{lang}\t".encode()), bitmap
-
-    def __missing__(self, phrase: str) -> bool:
-        place = zlib.crc32(phrase.encode(), self._seed) % (8 * len(self._bitmap))
-        if len(self) >= HELD_PHRASES:
-            self.clear()
-        self[phrase] = found = bool(self._bitmap[place >> 3] >> (place & 7) & 1)
-        return found
-
-
-def count_phrases(docs: DataFrame, least: int, longest: int, frequent: bytes | None) -> DataFrame:
-    """Occurrences of phrases of ``least`` to ``longest`` words in (lang, text): (lang, phrase, n).
 
-    Phrases never cross punctuation or line ends. Those with a part of ``least - 1`` words outside ``frequent`` are left out.
-    Without ``frequent``, all are counted, and an empty phrase has the number of words.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+def count_words(docs: DataFrame) -> DataFrame:
+    """Occurrences of words in (lang, text): (lang, phrase, n). The empty phrase has the number of all words."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, Counter[str]] = defaultdict(Counter)
-        known: dict[str, _Frequent] = {}
-        bitmap = None if sent.value is None else np.frombuffer(sent.value, np.uint8)
 
         def table() -> pd.DataFrame:
-            rows = [(lang, phrase, n) for lang, own in held.items() for phrase, n in own.items()]
+            for own in held.values():
+                own.pop("\n", None)
+                own[""] = own.total()
+            rows = [(lang, word, n) for lang, own in held.items() for word, n in own.items()]
             held.clear()
             return pd.DataFrame(rows, columns=["lang", "phrase", "n"]).astype({"n": "int64"})
 
         for batch in batches:
             for lang, text in zip(batch["lang"].array, batch["text"].array, strict=True):
-                own = held[lang]
-                for piece in PIECE.split(lower_ascii(text or "")):
-                    words = piece.replace("\t", " ").split(" ")
-                    if "" in words:
-                        words = [w for w in words if w]
-                    if bitmap is None:
-                        own[""] += len(words)
-                        own.update(words)
-                    elif len(words) >= least:
-                        may = known.get(lang) or known.setdefault(lang, _Frequent(lang, bitmap))
-                        own.update(_phrases(words, least, longest, may))
-                if sum(map(len, held.values())) >= HELD_PHRASES:
+                held[lang].update(_words(text))
+                if sum(map(len, held.values())) >= HELD_WORDS:
                     yield table()
         yield table()
 
-    parts = docs.mapInPandas(counted, "lang string, phrase string, n long")
-    return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return docs.mapInPandas(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+class _Numbers(dict):
+    """Numbers words of one language that may be frequent; rare ones and line feeds are 0."""
+
+    def __init__(self, lang: str, bitmap: np.ndarray):
+        self._seed, self._bitmap, self.words, self.text = zlib.crc32(f"{lang}\t".encode()), bitmap, [""], array("i")
+        self["\n"] = 0
+
+    def may(self, phrase: str) -> bool:
+        place = zlib.crc32(phrase.encode(), self._seed) % (8 * len(self._bitmap))
+        return bool(self._bitmap[place >> 3] >> (place & 7) & 1)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self.words) if self.may(word) else 0
+        if number:
+            self.words.append(word)
+        return number
+
+    def phrases(self, least: int, longest: int) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Phrases of each length with their counts.
+
+        Each place of the text has the number of the phrase that starts there. One word more makes a phrase of two that
+        overlap, so sorting pairs of numbers finds and counts all of the next length.
+        """
+        at, texts, last = np.frombuffer(self.text, np.int32), self.words, self.words
+        for size in range(2, longest + 1):
+            places = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
+            pairs, own, counts = np.unique(at[places].astype(np.int64) << 32 | at[places + 1], return_inverse=True, return_counts=True)
+            ends = [last[k] for k in (pairs & 0xFFFFFFFF).tolist()]
+            texts = [f"{texts[k]} {end}" for k, end in zip((pairs >> 32).tolist(), ends, strict=True)]
+            if size >= least:
+                yield texts, counts
+                keep = np.ones(len(texts), bool)
+            else:
+                keep = np.fromiter(map(self.may, texts), bool, len(texts))
+            at = np.zeros(len(at) - 1 if len(at) else 0, np.int32)
+            at[places] = np.where(keep[own], own + 1, 0)
+            texts, last = ["", *texts], ["", *ends]
+
+
+def count_phrases(docs: DataFrame, least: int, longest: int, frequent: bytes) -> DataFrame:
+    """Occurrences of phrases of ``least`` to ``longest`` words in (lang, text): (lang, phrase, n).
+
+    Phrases never cross punctuation or line ends. Those with a shorter phrase outside the bitmap ``frequent`` are left out;
+    it has to hold phrases of all lengths below ``least``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bitmap, held = np.frombuffer(sent.value, np.uint8), {}
+
+        def tables() -> Iterator[pd.DataFrame]:
+            for lang, own in held.items():
+                for texts, counts in own.phrases(least, longest):
+                    yield pd.DataFrame({"lang": lang, "phrase": texts, "n": counts}, dtype=object).astype({"n": "int64"})
+            held.clear()
 
+        for batch in batches:
+            for lang, text in zip(batch["lang"].array, batch["text"].array, strict=True):
+                own = held.get(lang) or held.setdefault(lang, _Numbers(lang, bitmap))
+                own.text.extend(map(own.__getitem__, _words(text)))
+                own.text.append(0)
+                if sum(len(x.text) for x in held.values()) >= HELD_TEXT:
+                    yield from tables()
+        yield from tables()
 
-def _phrases(words: list[str], least: int, longest: int, may: _Frequent) -> Iterator[str]:
-    parts = words if least == 2 else [" ".join(words[k : k + least - 1]) for k in range(len(words) - least + 2)]
-    run = 0
-    for k in range(len(parts) - 1, -1, -1):  # from the end, so that the run ahead is known
-        run = run + 1 if may[parts[k]] else 0
-        for more in range(2, min(run, longest - least + 2) + 1):
-            yield " ".join(words[k : k + least - 2 + more])
+    return docs.mapInPandas(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def bitmap_of(counts: DataFrame) -> bytes:
@@ -112,9 +148,9 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     """
     source = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(f"`{text}`").alias("text"))
     enough = (F.col("n") >= least_count) | (F.col("phrase") == "")
-    words = count_phrases(source, 1, 1, None).where(enough).checkpoint()
-    pairs = count_phrases(source, 2, 2, bitmap_of(words)).where(enough).checkpoint()
-    return words.unionByName(pairs).unionByName(count_phrases(source, 3, longest, bitmap_of(pairs)).where(enough)).checkpoint()
+    words = count_words(source).where(enough).checkpoint()
+    shorter = words.unionByName(count_phrases(source, 2, 2, bitmap_of(words)).where(enough)).checkpoint()
+    return shorter.unionByName(count_phrases(source, 3, longest, bitmap_of(shorter)).where(enough)).checkpoint()
 
 
 def best_phrases(counts: DataFrame, top: int = 2000, cover: int = 100) -> DataFrame:
@@ -145,6 +181,8 @@ def best_phrases(counts: DataFrame, top: int = 2000, cover: int = 100) -> DataFr
     exact = "cast(1000 as decimal(4, 0)) * cast(a as decimal(19, 0)) * cast(n as decimal(19, 0)) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"
     weakest = F.min(F.struct(F.expr(exact).alias("score"), "k", "l", "r", "n", "a")).alias("cut")
     scored = dealt.groupBy("lang", "phrase").agg(weakest).select("lang", "phrase", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = scored
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(deals))], ["lang"]):  # the best of each deal come first
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -28,7 +28,8 @@ def _expected(rows, least_count, cover=100, top=2000):
 
 @pytest.mark.parametrize(("held", "cover", "bits"), [(400_000, 100, 1 << 25), (5, 60, 1 << 15)])
 def test_phrases_equal_a_plain_count(spark, monkeypatch, held, cover, bits):
-    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    monkeypatch.setattr(phrases, "HELD_WORDS", held)
+    monkeypatch.setattr(phrases, "HELD_TEXT", held)
     monkeypatch.setattr(phrases, "BITS", bits)
     r = random.Random(8)
     common = ["a", "B", "c", "dé", "É", "new york city", "of the", "x\ty"]
