@@ -1,8 +1,8 @@
 """Finds set phrases: words that stand together far more often than their frequencies explain.
 
 Counting goes up by length. A phrase can only be frequent if all shorter phrases in it are, so each pass leaves out what
-holds a rare one. What is frequent so far goes to the tasks as a bitmap of ``BITS`` hashed places: its size is fixed, and a
-false hit costs a count that is dropped later, never a result.
+holds a rare one: first rare words, then rare pairs. What is frequent goes to the tasks as bitmaps of ``BITS`` hashed places.
+Their size is fixed, and a false hit costs a count that is dropped later, never a result.
 
 The counts are then kept in two orders, by how phrases start and by how they end. Sorted merges of these streams give the
 counts of what stands left and right of each cut, and of the phrases that extend another by a word.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm.spelling import lower_ascii
@@ -62,81 +62,107 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
+def _has(bitmap: np.ndarray, places: np.ndarray | int) -> np.ndarray | bool:
+    return (bitmap[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
 class _Numbers(dict):
-    """Numbers words of one language that may be frequent; rare ones and line feeds are 0."""
+    """A stretch of one language's text, as the numbers of its words; rare words and line feeds are 0."""
 
-    def __init__(self, lang: str, bitmap: np.ndarray):
-        self._seed, self._bitmap, self.words, self.text = zlib.crc32(f"{lang}\t".encode()), bitmap, [""], array("i")
+    def __init__(self, lang: str, frequent: np.ndarray):
+        self._seed, self._frequent = zlib.crc32(f"{lang}\t".encode()), frequent
+        self.words, self.codes, self.text = [""], array("Q", [0]), array("i")
         self["\n"] = 0
 
-    def may(self, phrase: str) -> bool:
-        place = zlib.crc32(phrase.encode(), self._seed) % (8 * len(self._bitmap))
-        return bool(self._bitmap[place >> 3] >> (place & 7) & 1)
-
     def __missing__(self, word: str) -> int:
-        self[word] = number = len(self.words) if self.may(word) else 0
+        code = zlib.crc32(word.encode(), self._seed)
+        self[word] = number = len(self.words) if _has(self._frequent, code % BITS) else 0
         if number:
             self.words.append(word)
+            self.codes.append(code)
         return number
 
-    def phrases(self, least: int, longest: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    def pair_codes(self, pairs: np.ndarray) -> np.ndarray:
+        """A 48-bit hash of each pair of words, the same in every task."""
+        codes = np.array(self.codes, np.uint64)
+        mixed = codes[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) ^ codes[pairs & 0xFFFFFFFF] * np.uint64(0xC2B2AE3D27D4EB4F)
+        return (mixed >> np.uint64(16)).astype(np.int64)
+
+    def phrases(self, longest: int, frequent: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
         """Phrases of each length with their counts.
 
-        Each place of the text has the number of the phrase that starts there. One word more makes a phrase of two that
-        overlap, so sorting pairs of numbers finds and counts all of the next length.
+        Each place has the number of the phrase that starts there. Two neighbours overlap in a phrase one word longer, so
+        sorting pairs of numbers finds and counts all of the next length.
         """
         at, texts, last = np.frombuffer(self.text, np.int32), self.words, self.words
         for size in range(2, longest + 1):
-            places = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
-            pairs, own, counts = np.unique(at[places].astype(np.int64) << 32 | at[places + 1], return_inverse=True, return_counts=True)
+            places, pairs = _pairs(at)
+            if size == 2:
+                kept = _has(frequent, self.pair_codes(pairs) % BITS)
+                places, pairs = places[kept], pairs[kept]
+            pairs, own, counts = np.unique(pairs, return_inverse=True, return_counts=True)
             ends = [last[k] for k in (pairs & 0xFFFFFFFF).tolist()]
             texts = [f"{texts[k]} {end}" for k, end in zip((pairs >> 32).tolist(), ends, strict=True)]
-            if size >= least:
-                yield texts, counts
-                keep = np.ones(len(texts), bool)
-            else:
-                keep = np.fromiter(map(self.may, texts), bool, len(texts))
-            at = np.zeros(len(at) - 1 if len(at) else 0, np.int32)
-            at[places] = np.where(keep[own], own + 1, 0)
+            yield texts, counts
+            at = np.zeros(len(at), np.int32)
+            at[places] = own + 1
             texts, last = ["", *texts], ["", *ends]
 
 
-def count_phrases(docs: DataFrame, least: int, longest: int, frequent: bytes) -> DataFrame:
-    """Occurrences of phrases of ``least`` to ``longest`` words in (lang, text): (lang, phrase, n).
+def _pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where two phrases start one after the other, and both numbers in one."""
+    places = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
+    return places, at[places].astype(np.int64) << 32 | at[places + 1]
 
-    Phrases never cross punctuation or line ends. Those with a shorter phrase outside the bitmap ``frequent`` are left out;
-    it has to hold phrases of all lengths below ``least``.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+
+def _stretches(batches: Iterator[pd.DataFrame], frequent: bytes) -> Iterator[tuple[str, _Numbers]]:
+    """All of a task's texts by language, ``HELD_TEXT`` words at a time."""
+    bitmap, held = np.frombuffer(frequent, np.uint8), {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"].array, batch["text"].array, strict=True):
+            own = held.get(lang) or held.setdefault(lang, _Numbers(lang, bitmap))
+            own.text.extend(map(own.__getitem__, _words(text)))
+            own.text.append(0)
+            if sum(len(x.text) for x in held.values()) >= HELD_TEXT:
+                yield from held.items()
+                held.clear()
+    yield from held.items()
+
+
+def count_pairs(docs: DataFrame, words: bytes) -> DataFrame:
+    """Occurrences of two words in a row, both in the bitmap ``words``, by their hash: (code, n)."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bitmap, held = np.frombuffer(sent.value, np.uint8), {}
+        for _, own in _stretches(batches, sent.value):
+            codes, counts = np.unique(own.pair_codes(_pairs(np.frombuffer(own.text, np.int32))[1]), return_counts=True)
+            yield pd.DataFrame({"code": codes, "n": counts})
 
-        def tables() -> Iterator[pd.DataFrame]:
-            for lang, own in held.items():
-                for texts, counts in own.phrases(least, longest):
-                    yield pd.DataFrame({"lang": lang, "phrase": texts, "n": counts}, dtype=object).astype({"n": "int64"})
-            held.clear()
+    return docs.mapInPandas(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for lang, text in zip(batch["lang"].array, batch["text"].array, strict=True):
-                own = held.get(lang) or held.setdefault(lang, _Numbers(lang, bitmap))
-                own.text.extend(map(own.__getitem__, _words(text)))
-                own.text.append(0)
-                if sum(len(x.text) for x in held.values()) >= HELD_TEXT:
-                    yield from tables()
-        yield from tables()
+
+def count_phrases(docs: DataFrame, longest: int, words: bytes, pairs: bytes) -> DataFrame:
+    """Occurrences of phrases of 2 to ``longest`` words in (lang, text): (lang, phrase, n).
+
+    Phrases never cross punctuation or line ends. Those with a word or a pair of words outside the bitmaps are left out.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast((words, pairs))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent = np.frombuffer(sent.value[1], np.uint8)
+        for lang, own in _stretches(batches, sent.value[0]):
+            for texts, counts in own.phrases(longest, frequent):
+                yield pd.DataFrame({"lang": lang, "phrase": texts, "n": counts}, dtype=object).astype({"n": "int64"})
 
     return docs.mapInPandas(counted, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def bitmap_of(counts: DataFrame) -> bytes:
-    """The hashed places of all phrases in (lang, phrase), as ``BITS`` bits."""
-    place = F.crc32(F.concat_ws("\t", "lang", "phrase").cast("binary")) % BITS
-    places = counts.select((place / _BLOCK).cast("int").alias("block"), (place % _BLOCK).alias("bit"))
-    blocks = places.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+def bitmap_of(df: DataFrame, code: Column) -> bytes:
+    """The places of all codes, as ``BITS`` bits."""
+    place = code % BITS
+    places = df.select((place / _BLOCK).cast("int").alias("block"), (place % _BLOCK).alias("bit"))
     out = bytearray(BITS // 8)
-    for r in blocks.collect():  # BITS / _BLOCK rows at most
+    for r in places.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():  # BITS / _BLOCK rows at most
         out[r["block"] * _BLOCK // 8 : (r["block"] + 1) * _BLOCK // 8] = r["bits"]
     return bytes(out)
 
@@ -149,8 +175,9 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     source = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(f"`{text}`").alias("text"))
     enough = (F.col("n") >= least_count) | (F.col("phrase") == "")
     words = count_words(source).where(enough).checkpoint()
-    shorter = words.unionByName(count_phrases(source, 2, 2, bitmap_of(words)).where(enough)).checkpoint()
-    return shorter.unionByName(count_phrases(source, 3, longest, bitmap_of(shorter)).where(enough)).checkpoint()
+    known = bitmap_of(words, F.crc32(F.concat_ws("\t", "lang", "phrase").cast("binary")))
+    pairs = bitmap_of(count_pairs(source, known).where(F.col("n") >= least_count), F.col("code"))
+    return words.unionByName(count_phrases(source, longest, known, pairs).where(enough)).checkpoint()
 
 
 def best_phrases(counts: DataFrame, top: int = 2000, cover: int = 100) -> DataFrame:

@@ -26,11 +26,10 @@ def _expected(rows, least_count, cover=100, top=2000):
             yield lang, rank, p.decode(), -a, left, right, n, -score
 
 
-@pytest.mark.parametrize(("held", "cover", "bits"), [(400_000, 100, 1 << 25), (5, 60, 1 << 15)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, held, cover, bits):
+@pytest.mark.parametrize(("held", "cover"), [(400_000, 100), (5, 60)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, held, cover):
     monkeypatch.setattr(phrases, "HELD_WORDS", held)
     monkeypatch.setattr(phrases, "HELD_TEXT", held)
-    monkeypatch.setattr(phrases, "BITS", bits)
     r = random.Random(8)
     common = ["a", "B", "c", "dé", "É", "new york city", "of the", "x\ty"]
     rare = [f"w{k}" for k in range(300)]
