@@ -36,8 +36,8 @@ WINDOW_CHARS = 64
 #: Leaves of one long text that are encoded at a time; the encoder runs outside Python's lock.
 LEAF_THREADS = 2
 
-#: Words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 200_000
+#: Words whose ids a worker remembers, in two generations; when the younger is full, the older goes.
+REMEMBERED_WORDS = 80_000
 #: Longer words are encoded each time.
 REMEMBERED_CHARS = 64
 
@@ -65,14 +65,15 @@ class _Words(dict):
     """Packed ids of words that follow a blank, encoded at their first use."""
 
     def __init__(self, core: tiktoken.Encoding):
-        self._core = core
+        self._core, self._older = core, {}
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
-        ids = array("I", self._core.encode_ordinary(" " + word)).tobytes()
+        ids = self._older.get(word) or array("I", self._core.encode_ordinary(" " + word)).tobytes()
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_WORDS:
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
