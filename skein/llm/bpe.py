@@ -36,8 +36,8 @@ WINDOW_CHARS = 64
 #: Leaves of one long text that are encoded at a time; the encoder runs outside Python's lock.
 LEAF_THREADS = 2
 
-#: Words whose ids a worker remembers, in two generations; when the younger is full, the older goes.
-REMEMBERED_WORDS = 80_000
+#: Words whose ids a worker remembers; beyond it the memory starts anew.
+REMEMBERED_WORDS = 200_000
 #: Longer words are encoded each time.
 REMEMBERED_CHARS = 64
 
@@ -64,16 +64,15 @@ class _Unsplittable(Exception):
 class _Words(dict):
     """Packed ids of words that follow a blank, encoded at their first use."""
 
-    def __init__(self, core: tiktoken.Encoding):
-        self._core, self._older = core, {}
+    def __init__(self, core: tiktoken.Encoding, most: int):
+        self._core, self._most = core, most
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
-        ids = self._older.get(word) or array("I", self._core.encode_ordinary(" " + word)).tobytes()
+        ids = array("I", self._core.encode_ordinary(" " + word)).tobytes()
         if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_WORDS:
-                self._older = dict(self)
+            if len(self) >= self._most:
                 self.clear()
             self[word] = ids
         return ids
@@ -82,14 +81,14 @@ class _Words(dict):
 class ByteBpe:
     """Encodes and decodes with one vocabulary file; made once per Python worker."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
         self._core = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
-        self._words = _Words(self._core)
+        self._words = _Words(self._core, remembered)
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._bytes = dict(zip(ranks.values(), ranks, strict=True)) | {i: t.encode() for t, i in self.special.items()}
 
@@ -172,8 +171,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> ByteBpe:
-    return ByteBpe(path)
+def codec(path: str, remembered: int = REMEMBERED_WORDS) -> ByteBpe:
+    return ByteBpe(path, remembered)
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -28,6 +28,8 @@ END_ID = 1
 LINEAR = 1024
 #: Sequences packed together; a batch is closed once it holds this many sequences' worth of tokens.
 BATCH_SEQUENCES = 512
+#: Words whose ids a worker remembers: more than elsewhere, as no texts are decoded beside it.
+REMEMBERED_WORDS = 500_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -86,7 +88,7 @@ def pack_documents(
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, first = codec(tokenizer), TaskContext.get().partitionId() << 40
+        own, first = codec(tokenizer, REMEMBERED_WORDS), TaskContext.get().partitionId() << 40
         end = np.uint32(end_id).tobytes()
         held: list[tuple[int | None, bytes]] = []
         tokens = 0
