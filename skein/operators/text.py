@@ -7,33 +7,25 @@ characters, every substring equal to a dictionary term is a token (overlaps incl
 and so is every character no such match covers, except white space, which is dropped.
 Tokens are ordered by start, then by length.
 
-Two plans compute the same tokens. When the dictionary has at most
-``MAX_INLINE_TERMS`` usable terms (checked first), it is placed in the plan as a hash
-set and each row is segmented by one projection of array functions: no shuffle, and
-the work grows linearly with the text. A larger dictionary is matched with a join:
-candidate substrings up to the longest usable term are exploded and joined with the
-dictionary, a per-document window finds the characters no match covers, and one
-grouping per document assembles the ordered tokens.
+Each task builds one automaton of the dictionary and reads every text once, so the work grows with the text, whatever the
+size of the dictionary. The dictionary goes to all tasks and has to fit into their memory.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions.text import WHITESPACE_CLASS
-from skein.operators.relational import bounded_broadcast
+from skein.operators.partitions import map_partitions
 from skein.session import checkpoint_root
 
-# Possessive repeats need no stack, so a run of letters may have any length.
-PIECE_PATTERN = r"[A-Za-z0-9]++(?:(?<=[0-9])\.(?=[0-9])[A-Za-z0-9]++)*+|(?s:.)"
-RUN_START = "^[A-Za-z0-9]"
-WHITESPACE_CHAR = "^" + WHITESPACE_CLASS + "$"
-MAX_DICTIONARY_TERMS = 5_000_000
-MAX_INLINE_TERMS = 200_000
-MAX_LITERAL_TERMS = 100_000
+_RUN = re.compile(r"([A-Za-z0-9]+(?:(?<=[0-9])\.(?=[0-9])[A-Za-z0-9]+)*)")
+_ALNUM = re.compile("[A-Za-z0-9]")
 # Extra stop words removed from title tokens beside the dictionary's stop terms.
 EXTRA_STOP_WORDS = ["None", "NULL", " ", "\t"]
 UNIT_TAG = "_QUAN_"
@@ -41,131 +33,51 @@ MEDICINE_TAG = "_MED_"
 LEADING_NUMBER = r"^[0-9]+(\.[0-9]+)?"
 
 
-def term_list(lexicon: DataFrame, tag: str | None = None, col: str = "term",
-              max_terms: int = MAX_LITERAL_TERMS) -> list[str]:
-    """Distinct dictionary terms (optionally of one tag) as a list, after checking their number."""
+def term_list(lexicon: DataFrame, tag: str | None = None, col: str = "term") -> list[str]:
+    """Distinct dictionary terms (optionally of one tag) in order."""
     df = lexicon if tag is None else lexicon.where(F.col("tag") == tag)
-    rows = df.select(col).distinct().limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} terms; use a join-based stage instead")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def _usable_terms(lexicon: DataFrame, term: str) -> DataFrame:
-    return lexicon.select(F.col(term).alias("s")).where(
-        F.col("s").isNotNull() & (F.length("s") > 0) & ~F.col("s").rlike("[A-Za-z0-9]")).distinct()
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+
+
+class Segmenter:
+    """Cuts texts into tokens with one automaton of all dictionary terms; terms with ASCII letters or digits never match."""
+
+    def __init__(self, terms: Iterable[str]):
+        usable = [t for t in terms if t and not _ALNUM.search(t)]
+        self._terms = ahocorasick.Automaton()
+        for t in usable:
+            self._terms.add_word(t, len(t))
+        if usable:
+            self._terms.make_automaton()
+
+    def tokens(self, text: str) -> list[str]:
+        out: list[str] = []
+        for k, part in enumerate(_RUN.split(text)):
+            if k % 2:
+                out.append(part)
+            elif part:
+                done = 0
+                matches = sorted((end + 1 - size, end + 1) for end, size in self._terms.iter(part)) if len(self._terms) else ()
+                for start, end in matches:
+                    if start > done:
+                        out += [c for c in part[done:start] if not c.isspace()]
+                    out.append(part[start:end])
+                    done = max(done, end)
+                out += [c for c in part[done:] if not c.isspace()]
+        return out
 
 
 def segment(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str = "term",
             keep: Sequence[str] = ()) -> DataFrame:
-    """``key, *keep, tokens`` for each row of ``docs`` (keys unique). Null text gives no row."""
-    usable = _usable_terms(lexicon, term)
-    rows = usable.limit(MAX_INLINE_TERMS + 1).collect()
-    if len(rows) <= MAX_INLINE_TERMS:
-        return segment_inline(docs, key, text, [r.s for r in rows], keep)
-    seg = segment_with_join(docs, key, text, lexicon, term)
-    return seg.join(docs.select(key, *keep), key).select(key, *keep, "tokens") if keep else seg
-
-
-def _is_run(piece: Column) -> Column:
-    return piece.rlike(RUN_START)
-
+    """``key, *keep, tokens`` for each row of ``docs``. Null text gives no row."""
+    terms = docs.sparkSession.sparkContext.broadcast(term_list(lexicon, col=term))
+    rows = docs.where(F.col(text).isNotNull()).select(key, *keep, F.col(text).alias("_text"))
+    kept = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (key, *keep))
 
-def _bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+    def step(cutter: Segmenter, batch: pd.DataFrame) -> pd.DataFrame:
+        return batch.drop(columns="_text").assign(tokens=[cutter.tokens(t) for t in batch["_text"]])
 
-
-def segment_inline(docs: DataFrame, key: str, text: str, terms: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Segment each row with the dictionary held in the plan as a hash set (one projection).
-
-    Per document, ``ml[i]`` lists the lengths of dictionary matches starting at piece
-    ``i``; a piece is covered when a match starting at most ``longest - 1`` pieces
-    earlier reaches it. Intermediate arrays are bound as lambda variables so each is
-    computed once, keeping the work linear in the text length. Rows are first spread
-    over every task slot: the projection does far more work per row than the scan
-    that feeds it, and a small input would otherwise run in few tasks.
-    """
-    term_set = sorted(set(terms))
-    max_len = max((len(t) for t in term_set), default=0)
-    slots = docs.sparkSession.sparkContext.defaultParallelism
-    empty_str = F.array().cast("array<string>")
-
-    def lengths_at(p, run, i):
-        if not term_set:
-            return F.array().cast("array<int>")
-        span = F.sequence(F.lit(1), F.least(F.lit(max_len), F.size(p) - i))
-        return F.filter(span, lambda ln: ~F.exists(F.slice(run, i + 1, ln), lambda x: x)
-                        & F.array_join(F.slice(p, i + 1, ln), "").isin(term_set))
-
-    def tokens_of(p, run, ml):
-        def covered(i):
-            back = F.sequence(F.lit(0), F.least(F.lit(max(max_len - 1, 0)), i))
-            return F.exists(back, lambda d: F.exists(F.element_at(ml, i - d + 1), lambda ln: ln > d))
-
-        def at(i):
-            piece = F.element_at(p, i + 1)
-            here = F.element_at(ml, i + 1)
-            matches = F.transform(here, lambda ln: F.array_join(F.slice(p, i + 1, ln), ""))
-            single = F.when(~covered(i) & ~piece.rlike(WHITESPACE_CHAR), F.array(piece)).otherwise(empty_str)
-            return F.when(F.element_at(run, i + 1), F.array(piece)).when(F.size(here) > 0, matches).otherwise(single)
-
-        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(p) - 1), at))
-
-    def per_doc(p):
-        def with_runs(run):
-            ml = F.transform(F.sequence(F.lit(0), F.size(p) - 1), lambda i: lengths_at(p, run, i))
-            return _bind(ml, lambda m: tokens_of(p, run, m))
-
-        return F.when(F.size(p) > 0, _bind(F.transform(p, _is_run), with_runs)).otherwise(empty_str)
-
-    pieces = F.regexp_extract_all(F.col("t"), F.lit(PIECE_PATTERN), 0)
-    rows = (docs.where(F.col(text).isNotNull()).select(F.col(key).alias("k"), *keep, F.col(text).alias("t"))
-            .repartition(slots))
-    return rows.select(F.col("k").alias(key), *keep, _bind(pieces, per_doc).alias("tokens"))
-
-
-def segment_with_join(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str = "term") -> DataFrame:
-    """Segment with a dictionary join (for dictionaries too large to hold in the plan); keys must be unique."""
-    usable = _usable_terms(lexicon, term)
-    max_len = usable.agg(F.max(F.length("s"))).first()[0] or 0
-    dictionary = bounded_broadcast(usable, MAX_DICTIONARY_TERMS)
-    rows = docs.where(F.col(text).isNotNull()).select(
-        F.col(key).alias("k"), F.regexp_extract_all(F.col(text), F.lit(PIECE_PATTERN), 0).alias("p"))
-    n = F.size("p")
-    pieces = rows.select("k", F.posexplode("p").alias("i", "s"))
-    runs = pieces.where(F.col("s").rlike(RUN_START)).select("k", "i", F.lit(1).alias("l"), "s")
-    chars = pieces.where(~F.col("s").rlike(RUN_START) & ~F.col("s").rlike(WHITESPACE_CHAR))
-
-    if max_len > 0:
-        def at(i):
-            return F.transform(F.sequence(F.lit(1), F.least(F.lit(max_len), n - i)),
-                               lambda ln: F.struct(i.alias("i"), ln.alias("l"),
-                                                   F.array_join(F.slice("p", i + 1, ln), "").alias("s")))
-
-        cands = F.when(n > 0, F.flatten(F.transform(F.sequence(F.lit(0), n - 1), at)))
-        matches = (rows.select("k", F.explode(cands).alias("c")).select("k", "c.i", "c.l", "c.s")
-                   .where(~F.col("s").rlike("[A-Za-z0-9]"))
-                   .join(dictionary, "s").select("k", "i", "l", "s"))
-        # A character is covered when a match starting at or before it ends after it.
-        marks = (matches.select("k", "i", (F.col("i") + F.col("l")).alias("end"), F.lit(0).alias("kind"),
-                                F.lit(None).cast("string").alias("s"))
-                 .unionByName(chars.select("k", "i", F.lit(None).cast("int").alias("end"), F.lit(1).alias("kind"),
-                                           "s")))
-        w = (Window.partitionBy("k").orderBy("i", "kind")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        free = (marks.withColumn("reach", F.max("end").over(w))
-                .where((F.col("kind") == 1) & (F.col("reach").isNull() | (F.col("reach") <= F.col("i"))))
-                .select("k", "i", F.lit(1).alias("l"), "s"))
-        tokens = runs.unionByName(matches).unionByName(free)
-    else:
-        tokens = runs.unionByName(chars.select("k", "i", F.lit(1).alias("l"), "s"))
-
-    every_doc = rows.select("k", F.lit(-1).alias("i"), F.lit(0).alias("l"), F.lit(None).cast("string").alias("s"))
-    grouped = tokens.unionByName(every_doc).groupBy("k").agg(
-        F.array_sort(F.collect_list(F.struct("i", "l", "s"))).alias("t"))
-    return grouped.select(F.col("k").alias(key),
-                          F.filter(F.transform("t", lambda x: x["s"]), lambda x: x.isNotNull()).alias("tokens"))
+    return map_partitions(rows, lambda: Segmenter(terms.value), step, f"{kept}, tokens array<string>")
 
 
 def tag_units(tokens: Column, units: Iterable[str]) -> Column:

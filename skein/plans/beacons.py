@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.catalog import register_masking
 from skein.functions.time import day_label, hour_label, utc_date
 from skein.operators import relational as O
 from skein.session import scratch_path
@@ -19,6 +20,10 @@ SPAN_START = "2026-03-01"
 SPAN_END = "2026-05-01"
 TOP_ITEMS = 50
 BASKET_MIN_SUPPORT = 0.2
+MASKED_HITS = """
+SELECT appkey, mask_id(gid, :secret) AS device, mask_id(uid, :secret) AS login, mask_id(sid, :secret) AS session, method, ts,
+       item_id, terminal, mask_network(ip) AS network, page_of(ref_page) AS page
+FROM beacons"""
 
 
 def action_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +126,29 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return mine(session_baskets(load(spark, root, "beacons")), BASKET_MIN_SUPPORT)
 
 
+def masked_hits(spark: SparkSession, root: str, secret: str = "k7-demo") -> DataFrame:
+    """Hits for outside analysts: device, login and session as digests, the network without its last group, the page without query.
+
+    Equal identifiers stay equal, so visits can still be counted.
+    """
+    register_masking(spark)
+    return O.run_sql(spark, MASKED_HITS, {"secret": secret}, beacons=load(spark, root, "beacons"))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per app and day of their first hit, and how many of them viewed a product, then filled the cart, then ordered."""
+    hits = load(spark, root, "beacons").where("appkey is not null and ts is not null").select("appkey", "sid", "method", "ts")
+    key = ["appkey", "sid"]
+    steps = hits.groupBy(*key).agg(F.min("ts").alias("start"), F.min(F.when(F.col("method") == "ItemView", F.col("ts"))).alias("viewed"))
+    before = steps.select(*key, F.col("viewed").alias("after"))
+    for method, name in (("AddCart", "carted"), ("Order", "ordered")):
+        reached = hits.where(F.col("method") == method).join(before, key).where("ts >= after").groupBy(*key).agg(F.min("ts").alias(name))
+        steps = steps.join(reached, key, "left")
+        before = reached.withColumnRenamed(name, "after")
+    return steps.groupBy("appkey", utc_date("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count(c).alias(c) for c in ("viewed", "carted", "ordered")])
+
+
 ACTION_COUNTS_SQL = "SELECT cid, method, count(*) AS hits FROM beacons GROUP BY cid, method"
 
 AGENT_FAMILY_COUNTS_SQL = f"""
@@ -222,3 +250,20 @@ def time_to_first_order_survival(spark: SparkSession, root: str) -> DataFrame:
     q = vector_to_array("quantiles")
     return out.select("gid", F.col("label").alias("days"), "censor", F.col("prediction").alias("predicted_days"),
                       q[0].alias("q30"), q[1].alias("q60"))
+
+MASKED_HITS_SQL = r"""
+SELECT appkey, sha256('k7-demo' || gid) AS device, sha256('k7-demo' || uid) AS login, sha256('k7-demo' || sid) AS session, method, ts,
+       item_id, terminal,
+       CASE WHEN regexp_full_match(ip, '[0-9]{1,3}([.][0-9]{1,3}){3}') THEN regexp_replace(ip, '[0-9]+$', '0') END AS network,
+       regexp_extract(ref_page, '^[^?#]*') AS page
+FROM beacons
+"""
+
+SESSION_FUNNEL_SQL = """
+WITH hits AS (SELECT appkey, sid, method, ts FROM beacons WHERE appkey IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT appkey, sid, min(ts) AS start, min(ts) FILTER (WHERE method = 'ItemView') AS viewed FROM hits GROUP BY 1, 2),
+c AS (SELECT v.*, (SELECT min(ts) FROM hits h WHERE h.appkey = v.appkey AND h.sid = v.sid AND method = 'AddCart' AND ts >= viewed) AS carted FROM v),
+o AS (SELECT c.*, (SELECT min(ts) FROM hits h WHERE h.appkey = c.appkey AND h.sid = c.sid AND method = 'Order' AND ts >= carted) AS ordered FROM c)
+SELECT appkey, CAST(start AS DATE) AS day, count(*) AS sessions, count(viewed) AS viewed, count(carted) AS carted, count(ordered) AS ordered
+FROM o GROUP BY 1, 2
+"""

@@ -116,14 +116,24 @@ def read_table(spark: SparkSession, name: str, where: Column | None = None) -> D
     return df if where is None else df.where(where)
 
 
-def write_table_partition(df: DataFrame, name: str, by: Sequence[str]) -> None:
-    """Add partitions to a partitioned catalog table, replacing those being rewritten."""
+def write_table_partition(df: DataFrame, name: str, by: Sequence[str], path: str | None = None) -> None:
+    """Add partitions to a partitioned catalog table, replacing those in ``df`` and keeping all others.
+
+    The table is created if absent, under ``path`` if that is given.
+    """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        writer = df.select(*spark.table(name).columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(name, overwrite=True)
-    else:
-        df.write.partitionBy(*by).format("parquet").saveAsTable(name)
+    if not spark.catalog.tableExists(name):
+        writer = df.write.partitionBy(*by).format("parquet")
+        (writer.option("path", path) if path else writer).saveAsTable(name)
+        return
+    # inserting into a table heeds only the session's setting
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
 
 
 def snapshot_records(df: DataFrame, path: str) -> DataFrame:

@@ -15,6 +15,8 @@ CASES = [
     (P.hourly_hits, P.HOURLY_HITS_SQL),
     (P.order_terminal_histogram, P.ORDER_TERMINAL_HISTOGRAM_SQL),
     (P.top_items_per_app, P.TOP_ITEMS_PER_APP_SQL),
+    (P.masked_hits, P.MASKED_HITS_SQL),
+    (P.session_funnel, P.SESSION_FUNNEL_SQL),
 ]
 
 

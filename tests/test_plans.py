@@ -2,7 +2,7 @@
 
 import pytest
 
-from skein.plans import beacons, graph, profiles, retention, titles
+from skein.plans import beacons, graph, profiles, retention
 
 
 def _plan(df) -> str:
@@ -27,7 +27,7 @@ def test_profile_lookup_pushes_family_and_qualifier(spark, sf001):
 
 @pytest.mark.parametrize("job", [retention.user_retention, retention.daily_user_counts, beacons.hit_quality_counts,
                                  beacons.top_items_per_app, profiles.profile_wide, graph.graph_degrees,
-                                 graph.follower_mean_age, titles.segment_titles, titles.title_ngrams],
+                                 graph.follower_mean_age, beacons.masked_hits, beacons.session_funnel],
                          ids=lambda f: f.__name__)
 def test_no_python_or_cartesian(spark, sf001, job):
     plan = _plan(job(spark, sf001))

@@ -1,7 +1,9 @@
+import random
 from collections import Counter
 
 import pytest
 
+from skein.operators import text as T
 from skein.plans import titles as P
 from skein.sources.tables import load
 from tests import text_reference as R
@@ -92,27 +94,17 @@ def test_chi_square(spark, data):
     assert all(abs(r.chi2 - chi[r.term]) < 1e-6 for r in got)
 
 
-def test_join_plan_agrees_with_inline_plan(spark, data):
-    from skein.operators import text as T
-    from skein.plans.titles import titled_products
-
-    root = data[0]
-    lex = load(spark, root, "lexicon")
-    docs = titled_products(spark, root)
-    a = {r.product_id: r.tokens for r in T.segment(docs, "product_id", "title", lex).collect()}
-    b = {r.product_id: r.tokens for r in T.segment_with_join(docs, "product_id", "title", lex).collect()}
-    assert a == b
+def test_segmentation_with_any_dictionary(spark):
+    r = random.Random(6)
+    chars = "中文字典词。 \u3000ab1.2"
+    texts = ["".join(r.choices(chars, k=r.randint(0, 40))) for _ in range(400)] + ["中" * 100_000, "a1" * 50_000 + "。1.5kg 2.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    for size in (0, 3, 3000):
+        terms = {"".join(r.choices(chars, k=r.randint(1, 6))) for _ in range(size)}
+        lexicon = spark.createDataFrame([(t,) for t in [*terms, None, ""]], "term string")
+        got = {x.id: x.tokens for x in T.segment(docs, "id", "t", lexicon).collect()}
+        assert got == {k: R.segment(t, R.usable_terms(terms)) for k, t in enumerate(texts) if t is not None}
 
 
 def test_merged_runs_match_sql_on_more_rows(spark, sf01):
     assert_same(P.merge_short_titles(spark, sf01), sf01, P.MERGE_SHORT_TITLES_SQL)
-
-
-def test_long_run_of_letters_is_one_piece(spark):
-    from pyspark.sql import functions as F
-
-    from skein.operators.text import PIECE_PATTERN
-
-    text = "a1" * 50_000
-    got = spark.createDataFrame([(text + "。1.5kg 2.",)], "t string").select(F.regexp_extract_all("t", F.lit(PIECE_PATTERN), 0).alias("p")).first()
-    assert got.p == [text, "。", "1.5kg", " ", "2", "."]
