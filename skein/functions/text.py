@@ -11,6 +11,7 @@ HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
 
 # White space: ASCII controls tab to carriage return, the information separators, space, and the
 # Unicode space and line/paragraph separator characters.
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 WHITESPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
