@@ -2,15 +2,16 @@
 
 Curves are computed from per-score aggregates: rows are first grouped by score (a
 partial aggregate), so the ordered pass that follows runs over one row per distinct
-score rather than over the data. Round or bin scores with very many distinct values
-before calling these.
+score rather than over the data. That pass is dealt out by ranges of the score.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.session import checkpoint_root
+
 
 def classification_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: ``accuracy`` and ``error``."""
@@ -45,26 +46,43 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
         F.count(F.when(F.col(label) == 1, 1)).alias("p"), F.count(F.when(F.col(label) != 1, 1)).alias("n"))
 
 
+def running_sums(df: DataFrame, order: Column, sums: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
+    """Add running sums of whole numbers in the given order, and return them with the totals.
+
+    ``sums`` maps columns to new names. Rows are dealt out by ranges of ``order`` and saved; each range starts from the
+    sum of those before it, so no task sees all rows. The order must have no ties.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # one row for each range
+    each = {r["_part"]: r for r in ranged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in sums]).collect()}
+    starts, total = [], dict.fromkeys(sums, 0)
+    for part in range(max(each, default=0) + 1):
+        starts.append(tuple(total.values()))
+        total = {c: n + (each[part][c] if part in each else 0) for c, n in total.items()}
+    before = F.lit([x for start in starts for x in start]).cast("array<bigint>")
+    w = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = {name: F.sum(c).over(w) + F.get(before, F.col("_part") * len(sums) + k) for k, (c, name) in enumerate(sums.items())}
+    return ranged.withColumns(run).drop("_part"), total
+
+
 def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``threshold, fpr, tpr, auc``: one point per distinct score plus a first point at +infinity.
 
     A rate is 0 where no row has its label.
     """
-    counts = _score_counts(df, label, score)
-    top = counts.unionByName(counts.sparkSession.createDataFrame([(float("inf"), 0, 0)], counts.schema))
-    cum = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = Window.partitionBy()
-    pts = top.select("threshold", F.sum("p").over(cum).alias("tp"), F.sum("n").over(cum).alias("fp"),
-                     F.sum("p").over(tot).alias("P"), F.sum("n").over(tot).alias("N"))
-    pts = pts.select("threshold", F.coalesce(F.try_divide("fp", "N"), F.lit(0.0)).alias("fpr"),
-                     F.coalesce(F.try_divide("tp", "P"), F.lit(0.0)).alias("tpr"))
-    order = Window.orderBy("fpr", "tpr", F.desc("threshold"))
-    seg = pts.withColumn("pf", F.lag("fpr").over(order)).withColumn("pt", F.lag("tpr").over(order))
-    area = F.coalesce((F.col("fpr") - F.col("pf")) * (F.col("tpr") + F.col("pt")) / 2, F.lit(0.0))
-    last = Window.orderBy("fpr", "tpr", F.desc("threshold")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    close = F.when(F.count(F.lit(1)).over(last) == 1, (1 - F.col("fpr")) * (1 + F.col("tpr")) / 2).otherwise(0.0)
-    seg = seg.withColumn("a", area + close)
-    return seg.select("threshold", "fpr", "tpr", F.sum("a").over(tot).alias("auc"))
+    points, total = running_sums(_score_counts(df, label, score), F.desc("threshold"), {"p": "tp", "n": "fp"})
+    pos, neg = total["p"], total["n"]
+    if pos and neg:
+        # twice the area below each step, in whole numbers
+        twice = points.agg(F.sum(F.col("n") * (2 * F.col("tp") - F.col("p")).cast("decimal(19,0)"))).first()[0]
+        auc = float(twice) / (2 * pos * neg)
+    else:
+        auc = 0.0 if neg else 1.0 if pos else 0.5
+    rates = points.select("threshold", (F.col("fp") / max(neg, 1)).alias("fpr"), (F.col("tp") / max(pos, 1)).alias("tpr"))
+    start = df.sparkSession.createDataFrame([(float("inf"), 0.0, 0.0)], rates.schema)
+    return start.unionByName(rates).withColumn("auc", F.lit(auc))
 
 
 def threshold_f1(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -72,19 +90,14 @@ def threshold_f1(df: DataFrame, label: str = "label", score: str = "score") -> D
 
     ``best`` marks the greatest F-measure, ties going to the higher threshold.
     """
-    counts = _score_counts(df, label, score)
-    cum = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = Window.partitionBy()
-    pts = counts.select("threshold", F.sum("p").over(cum).alias("tp"), F.sum(F.col("p") + F.col("n")).over(cum).alias(
-        "pp"), F.sum("p").over(tot).alias("P"))
-    prec = F.col("tp") / F.col("pp")
-    rec = F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(F.lit(0.0))
-    m = pts.select("threshold", prec.alias("precision"), rec.alias("recall"))
+    points, total = running_sums(_score_counts(df, label, score), F.desc("threshold"), {"p": "tp", "n": "fp"})
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    m = points.select("threshold", precision.alias("precision"), (F.col("tp") / max(total["p"], 1)).alias("recall"))
     f1 = F.when((F.col("precision") + F.col("recall")) > 0,
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(0.0)
     m = m.withColumn("f1", f1)
-    pick = Window.orderBy(F.desc("f1"), F.desc("threshold"))
-    return m.withColumn("best", F.row_number().over(pick) == 1)
+    best = m.agg(F.max(F.struct("f1", "threshold"))).first()[0]
+    return m.withColumn("best", F.col("threshold").eqNullSafe(F.lit(best and best["threshold"])))
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -12,6 +12,7 @@ single task with its raw messages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,24 +163,22 @@ def aggregate_on_vertices(vertices: DataFrame, values: DataFrame, *aggs: Column)
 
 # ---------------------------------------------------------------- iterative algorithms
 
-def propagate(vertices: DataFrame, edges: DataFrame, init: Column, send: Column, better: str = "min",
-              max_rounds: int = 10_000) -> DataFrame:
+def propagate(vertices: DataFrame, edges: DataFrame, init: Column, send: Column, better: str = "min") -> DataFrame:
     """Iterate neighbour messages to a fixed point.
 
-    Every vertex starts with ``value = init``. In each round, vertices whose value changed
-    in the previous round send ``send`` (an expression over ``value`` and edge columns)
-    along their out-edges; a receiver keeps the ``better`` (``min`` or ``max``) of its
-    value and the messages. The loop stops when no value improves.
+    Every vertex starts with ``value = init``, null where nothing is known yet. In each round, vertices whose value
+    changed in the previous round, at first those with a value, send ``send`` (an expression over ``value`` and edge
+    columns) along their out-edges; a receiver keeps the ``better`` (``min`` or ``max``) of its value and the messages. The
+    loop stops when no value improves, so messages must not get better around a cycle.
     """
-    spark = vertices.sparkSession
     agg = F.min if better == "min" else F.max
+    cmp = (F.col("m") < F.col("value")) if better == "min" else (F.col("m") > F.col("value"))
     state = _cut(vertices.select("id", init.alias("value")))
-    frontier = state
-    for _ in range(max_rounds):
+    frontier = state.where("value is not null")
+    while True:
         msgs = (edges.join(frontier.withColumnRenamed("id", "src"), "src")
                 .select(F.col("dst").alias("id"), send.alias("m"))
                 .groupBy("id").agg(agg("m").alias("m")))
-        cmp = (F.col("m") < F.col("value")) if better == "min" else (F.col("m") > F.col("value"))
         improved = _cut(msgs.join(state, "id").where(cmp | (F.col("value").isNull() & F.col("m").isNotNull()))
                         .select("id", F.col("m").alias("value")))
         if improved.isEmpty():
@@ -187,7 +186,6 @@ def propagate(vertices: DataFrame, edges: DataFrame, init: Column, send: Column,
         state = _cut(state.join(improved.withColumnRenamed("value", "nv"), "id", "left")
                      .select("id", F.coalesce("nv", "value").alias("value")))
         frontier = improved
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
@@ -227,9 +225,9 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, weight: str =
     """
     e = _cut(edges.where(F.col(weight).isNotNull()).select("src", "dst", F.col(weight).cast("double").alias("w"))
              .groupBy("src", "dst").agg(F.min("w").alias("w")))
-    init = F.when(F.col("id") == F.lit(source), F.lit(0.0)).otherwise(F.lit(INF))
+    init = F.when(F.col("id") == F.lit(source), F.lit(0.0))
     out = propagate(vertices.select("id"), e, init, F.col("value") + F.col("w"), "min")
-    return out.select("id", F.col("value").alias("distance"))
+    return out.select("id", F.coalesce("value", F.lit(INF)).alias("distance"))
 
 
 def _share_edges(edges: DataFrame) -> DataFrame:
@@ -240,7 +238,7 @@ def _share_edges(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int | None = 10, tol: float | None = None,
-             reset: float = 0.15, normalize: bool = False, max_rounds: int = 1000) -> DataFrame:
+             reset: float = 0.15, normalize: bool = False) -> DataFrame:
     """``id, rank`` of every vertex after ``rounds`` rounds, or once no rank moves by ``tol`` or more.
 
     Every vertex starts at 1; a round sets ``rank(v) = reset + (1 - reset) * sum(rank(u) / out(u))``
@@ -252,8 +250,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int | None = 10, tol
     shares = _share_edges(edges)
     ids = _cut(vertices.select("id"))
     ranks = _cut(ids.select("id", F.lit(1.0).alias("rank")))
-    limit = rounds if rounds is not None else max_rounds
-    for _ in range(limit):
+    for _ in count() if rounds is None else range(rounds):
         contrib = (shares.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("s")))
         new = _cut(ids.join(contrib, "id", "left").select(
@@ -266,9 +263,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, rounds: int | None = 10, tol
                 break
         else:
             ranks = new
-    else:
-        if rounds is None:
-            raise RuntimeError(f"ranks did not settle within {max_rounds} rounds")
     if normalize:
         total, n = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
         ranks = ranks.withColumn("rank", F.col("rank") * F.lit(n / total))

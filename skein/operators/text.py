@@ -18,12 +18,16 @@ from collections.abc import Iterable, Sequence
 
 import ahocorasick
 import pandas as pd
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.partitions import map_partitions
 from skein.session import checkpoint_root
 
+#: Texts that one task trains word vectors on.
+VECTOR_ROWS = 50_000
+
 _RUN = re.compile(r"([A-Za-z0-9]+(?:(?<=[0-9])\.(?=[0-9])[A-Za-z0-9]+)*)")
 _ALNUM = re.compile("[A-Za-z0-9]")
 # Extra stop words removed from title tokens beside the dictionary's stop terms.
@@ -80,6 +84,11 @@ def segment(docs: DataFrame, key: str, text: str, lexicon: DataFrame, term: str
     return map_partitions(rows, lambda: Segmenter(terms.value), step, f"{kept}, tokens array<string>")
 
 
+def word_vectors(docs: DataFrame, **settings) -> Word2Vec:
+    """A word-vector estimator for ``docs``: one training partition for each ``VECTOR_ROWS`` texts, whose vectors are averaged."""
+    return Word2Vec(inputCol="tokens", outputCol="features", numPartitions=-(-docs.count() // VECTOR_ROWS) or 1, **settings)
+
+
 def tag_units(tokens: Column, units: Iterable[str]) -> Column:
     """Drop bare numbers and turn ``<number><unit>`` (or a bare unit) into ``_QUAN_<unit>``."""
     unit_list = sorted(set(units))

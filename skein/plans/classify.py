@@ -14,12 +14,12 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.text import sequence_runs
+from skein.operators.text import sequence_runs, word_vectors
 from skein.plans.titles import MERGE_RUN, prepared_tokens
 from skein.session import scratch_path
 
@@ -39,13 +39,13 @@ def holdout(col: str = "product_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(HOLDOUT_SHARE)) == 0
 
 
-def _features(space: str):
+def _features(space: str, docs: DataFrame):
     if space == "word":
         return [CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE),
                 IDF(inputCol="tf", outputCol="features")]
     if space == "w2v":
-        return [Word2Vec(inputCol="tokens", outputCol="features", vectorSize=VECTOR_SIZE, windowSize=VECTOR_WINDOW,
-                         maxIter=VECTOR_ROUNDS, minCount=VECTOR_MIN_COUNT, seed=SEED)]
+        return [word_vectors(docs, vectorSize=VECTOR_SIZE, windowSize=VECTOR_WINDOW, maxIter=VECTOR_ROUNDS,
+                             minCount=VECTOR_MIN_COUNT, seed=SEED)]
     raise ValueError(space)
 
 
@@ -72,7 +72,7 @@ def categorize(spark: SparkSession, root: str, space: str = "word", algorithm: s
     train, test = labelled.where(~holdout()), labelled.where(holdout())
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="frequencyDesc")
     back = IndexToString(inputCol="prediction", outputCol="predicted_category")
-    fitted = Pipeline(stages=[labels, *_features(space), _classifier(algorithm)]).fit(train)
+    fitted = Pipeline(stages=[labels, *_features(space, train), _classifier(algorithm)]).fit(train)
     back.setLabels(fitted.stages[0].labels)
     model = PipelineModel(stages=[*fitted.stages, back])
     path = scratch_path(spark, f"categorize-{space}-{algorithm}")
@@ -111,7 +111,7 @@ def categorize_titles_vectors_forest(spark: SparkSession, root: str) -> DataFram
 def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:
     """60-dimension mean word vector of each product's prepared title tokens."""
     docs = prepared_tokens(spark, root)
-    model = _features("w2v")[0].fit(docs)
+    model = _features("w2v", docs)[0].fit(docs)
     return model.transform(docs).select("product_id", vector_to_array("features").alias("vector"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +100,7 @@ def classify_news(spark: SparkSession, root: str) -> DataFrame:
                      "news_id", "body", load(spark, root, "lexicon"), keep=("tag",))
     train, test = docs.randomSplit([0.8, 0.2], SPLIT_SEED)
     labels = StringIndexer(inputCol="tag", outputCol="label").fit(train)
-    w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=VECTOR_MIN_COUNT, inputCol="tokens", outputCol="features",
-                   seed=SPLIT_SEED).fit(train)
+    w2v = T.word_vectors(train, vectorSize=VECTOR_SIZE, minCount=VECTOR_MIN_COUNT, seed=SPLIT_SEED).fit(train)
     classes = len(labels.labels)
     mlp = MultilayerPerceptronClassifier(layers=[VECTOR_SIZE, (VECTOR_SIZE + classes) // 2, classes],
                                          maxIter=NETWORK_ROUNDS, seed=SPLIT_SEED)

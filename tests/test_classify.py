@@ -59,3 +59,16 @@ def test_feature_spaces(spark, sf001, products):
     topics = P.title_topic_features(spark, sf001).collect()
     assert {r.product_id for r in topics} == titled
     assert all(len(r.topics) == P.TOPICS and abs(sum(r.topics) - 1) < 1e-6 for r in topics if sum(r.topics) > 0)
+
+
+def test_word_vectors_train_on_many_partitions(spark, monkeypatch):
+    from skein.operators import text as T
+
+    monkeypatch.setattr(T, "VECTOR_ROWS", 100)
+    # made-up texts of two kinds, told apart by their words
+    rows = [([f"{'ab'[k % 2]}{(k * j) % 7}" for j in range(1, 12)],) for k in range(350)]
+    docs = spark.createDataFrame(rows, "tokens array<string>")
+    vectors = T.word_vectors(docs, vectorSize=8, minCount=1, maxIter=8, stepSize=0.2, seed=1)
+    assert vectors.getNumPartitions() == 4
+    near = [r.word[0] for r in vectors.fit(docs).findSynonyms("a1", 5).collect()]
+    assert near.count("a") >= 4

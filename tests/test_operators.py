@@ -166,3 +166,20 @@ def test_time_beyond_all_timestamps_is_not_accepted(spark):
     hit = '{"appkey":"a","gid":"g","method":"m","timestamp":%s}'
     rows = parse_hits(spark.createDataFrame([(hit % "1e15",), (hit % "1770000000.5",)], "value string")).collect()
     assert [r.accepted for r in rows] == [False, True]
+
+
+def test_roc_curve_with_many_scores(spark):
+    import numpy as np
+
+    from skein.operators.evaluation import roc_curve, threshold_f1
+
+    df = spark.range(1_000_000).select(F.expr("int(xxhash64(id) % 3 = 0 or id % 1000 < 300)").alias("label"), (F.col("id") * 0.001).alias("score"))
+    label = df.toPandas()["label"].to_numpy()[::-1]
+    tp, fp = np.cumsum(label), np.cumsum(1 - label)
+    got = roc_curve(df).toPandas().sort_values("threshold", ascending=False)
+    assert len(got) == len(label) + 1
+    assert np.allclose(got["tpr"][1:], tp / tp[-1]) and np.allclose(got["fpr"][1:], fp / fp[-1])
+    assert abs(got["auc"].iloc[0] - np.trapezoid(np.r_[0, tp / tp[-1]], np.r_[0, fp / fp[-1]])) < 1e-9
+    best = threshold_f1(df).where("best").collect()
+    f1 = 2 * tp / (tp + fp + tp[-1])
+    assert len(best) == 1 and abs(best[0].f1 - f1.max()) < 1e-12
