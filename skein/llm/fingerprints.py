@@ -11,6 +11,8 @@ with no more of them than there are subsets keeps all. A fingerprint keeps two n
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ LEAST_IDF = 2.0
 #: Least number of documents that must have a word.
 LEAST_DOCUMENTS = 2
 
+#: Least share of documents that must have a word, so that the lexicon stays small however many there are.
+LEAST_SHARE = 1e-4
+#: The lexicon is kept as a bitmap with one of this many places for each word, 512 KiB. A few other words share a place.
+PLACES = 1 << 22
+
 _BITS = SUBSETS.bit_length() - 1
 
 
@@ -29,12 +36,18 @@ def distinct_words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
+def _place(word: Column) -> Column:
+    return F.pmod(word, F.lit(PLACES)).cast("int")
+
+
 def fit_lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Hashes of the words within the band, counted over all documents: (word)."""
+    """The words within the band, counted over all documents: one row with their bitmap, as ``bits``."""
     total = docs.count()
     counts = docs.select(F.explode(distinct_words(F.col(f"`{text}`"))).alias("word")).groupBy("word").count()
-    most = total / F.exp(F.lit(LEAST_IDF))
-    return counts.where((F.col("count") >= LEAST_DOCUMENTS) & (F.col("count") <= most)).select("word")
+    known = counts.where(F.col("count").between(max(LEAST_DOCUMENTS, total * LEAST_SHARE), total / math.exp(LEAST_IDF))).select(_place(F.col("word")).alias("place"))
+    longs = known.groupBy(F.shiftright("place", 6).cast("long").alias("id")).agg(F.expr("bit_or(shiftleft(1L, place & 63))").alias("bits"))
+    every = docs.sparkSession.range(PLACES // 64).join(longs, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(F.col("all.bits").alias("bits")).checkpoint()
 
 
 def _thin(words: Column) -> Column:
@@ -46,19 +59,20 @@ def _thin(words: Column) -> Column:
     return F.transform(rate, lambda r: F.struct(r["power"].alias("power"), F.filter(words, lambda w: w.bitwiseAND(r["mask"]) == 0).alias("words")))[0]
 
 
-def keep_known(docs: DataFrame, lexicon: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """Leave only lexicon words, thinned out by their number, in columns that ``distinct_words`` made.
+def with_known(docs: DataFrame, lexicon: DataFrame, texts: dict[str, Column]) -> DataFrame:
+    """Add the lexicon words of each text, thinned out by their number, under new names.
 
-    All rows and other columns stay. ``key`` is never null, and rows with equal keys have equal texts.
+    A text without any keeps all its words, so that only equal texts look alike by having none.
     """
-    tagged = [F.struct(F.lit(n).alias("n"), F.col(c).alias("words")) for n, c in enumerate(columns)]
-    each = docs.select(F.col(key).alias("_key"), F.explode(F.array(*tagged)).alias("t"))
-    word = each.select("_key", "t.n", F.explode("t.words").alias("word"))
-    sets = [F.array_sort(F.collect_set(F.when(F.col("n") == n, F.col("word")))).alias(f"_known{n}") for n in range(len(columns))]
-    found = word.join(lexicon, "word", "left_semi").groupBy("_key").agg(*sets)
-    none = F.array().cast("array<bigint>")
-    known = {c: _thin(F.coalesce(f"_known{n}", none)).alias(c) for n, c in enumerate(columns)}
-    return docs.drop(*columns).join(found, F.col(key) == F.col("_key"), "left").select(*[known.get(c, F.col(c)) for c in docs.columns])
+
+    def known(found: Column) -> Column:
+        of_lexicon = F.filter(found["words"], lambda w: F.getbit(F.get(found["bits"], F.shiftright(_place(w), 6)), _place(w).bitwiseAND(63)) == 1)
+        return F.transform(F.array(of_lexicon), lambda own: F.array_sort(F.when(F.size(own) > 0, own).otherwise(found["words"])))[0]
+
+    # inside lambdas, words are found once
+    words = {name: F.transform(F.array(F.struct(distinct_words(text).alias("words"), F.col("_lexicon").alias("bits"))), known)[0] for name, text in texts.items()}
+    thinned = {name: F.transform(F.array(found), _thin)[0] for name, found in words.items()}
+    return docs.withColumn("_lexicon", lexicon.scalar()).withColumns(thinned).drop("_lexicon")
 
 
 def digest(column: str) -> Column:
@@ -71,16 +85,10 @@ def digest(column: str) -> Column:
     return F.concat_ws(" | ", *[F.expr(rate.format(c=column, k=k, last=SUBSETS - 1, top=64 - _BITS)) for k in (0, 1)])
 
 
-def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str], key: str) -> DataFrame:
-    """Fingerprints of one or more text columns: ``key`` and, for each item of ``texts``, its new name.
-
-    ``texts`` maps text columns to names. Rows with equal ``key`` must have equal texts. A text without lexicon words
-    has the fingerprint of any other without them.
-    """
-    names = [f"_words{n}" for n in range(len(texts))]
-    found = docs.select(F.col(f"`{key}`").alias("_id"), F.xxhash64(F.col(f"`{key}`")).alias("_row"), *[distinct_words(F.col(f"`{c}`")).alias(n) for c, n in zip(texts, names, strict=True)])
-    known = keep_known(found, lexicon, names, "_row")
-    return known.select(F.col("_id").alias(key), *[digest(n).alias(name) for n, name in zip(names, texts.values(), strict=True)])
+def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Add the fingerprints of one or more text columns; ``texts`` maps these to new names. All other columns stay."""
+    names = {f"_words_{name}": F.col(f"`{text}`") for text, name in texts.items()}
+    return with_known(docs, lexicon, names).withColumns({name: digest(f"_words_{name}") for name in texts.values()}).drop(*names)
 
 
 def likeness(a: str, b: str) -> Column:

@@ -145,7 +145,7 @@ def test_fingerprints(spark):
     rows = [(i, t, t.upper() + " !", " ".join(t.split()[: 9 * len(t.split()) // 10]), texts[i - 1]) for i, t in enumerate(texts)]
     rows += [(1000, None, "", "zzz", texts[0]), (1001, "", "", "", ""), rows[3]]
     docs = spark.createDataFrame(rows, "id long, text string, same string, near string, other string")
-    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "same": "b", "near": "c", "other": "d"}, "id")
+    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "same": "b", "near": "c", "other": "d"}).select("id", "a", "b", "c", "d")
     got = {x.id: x for x in made.select("*", fingerprints.likeness("a", "c").alias("near"), fingerprints.likeness("a", "d").alias("other")).collect()}
     assert len(got) == 302 and all(x.a == x.b for x in got.values())
     own = [got[i] for i in range(300)]
@@ -160,11 +160,18 @@ def test_fingerprints_rest_on_all_telling_words(spark):
     told = [r.sample(rare, 60) for _ in range(60)]
     rows = [(i, " ".join(common + t), " ".join(common + t[:50]), " ".join(common + told[i - 1])) for i, t in enumerate(told)]
     docs = spark.createDataFrame(rows, "id long, text string, near string, other string")
-    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "near": "b", "other": "c"}, "id")
+    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "near": "b", "other": "c"})
     got = made.select(fingerprints.likeness("a", "b").alias("near"), fingerprints.likeness("a", "c").alias("other")).collect()
     assert len(got) == 60 and all(x.near > 0.5 > x.other for x in got)
 
 
+def test_texts_without_telling_words_are_not_alike(spark):
+    docs = spark.createDataFrame([(i, f"one{i} two{i} three{i}", f"one{i + 1} two{i + 1}") for i in range(30)], "id long, text string, other string")
+    made = fingerprints.fingerprint(docs, fingerprints.fit_lexicon(docs), {"text": "a", "other": "b"})
+    assert {r.x for r in made.select(fingerprints.likeness("a", "b").alias("x")).collect()} == {0.0}
+    assert made.select("a").distinct().count() == 30
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     got = {r.doc_id: r for r in jobs.document_quality(spark, sf01).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
