@@ -78,11 +78,13 @@ def with_known(docs: DataFrame, lexicon: DataFrame, texts: dict[str, Column]) ->
 def digest(column: str) -> Column:
     """The fingerprint that belongs to known words: the thinning rate's power, a colon and the subsets' hashes; then the
     same for the next rate. A subset without words is '-'."""
-    # the top bits of a word choose its subset, the low ones the rate
-    subset = "filter({c}.words, w -> shiftrightunsigned(w, {top}) = s and (w & (shiftleft(1L, {c}.power + {k}) - 1)) = 0)"
-    hashes = f"transform(sequence(0, {{last}}), s -> nullif(hex(xxhash64({subset})), hex(xxhash64(cast(array() as array<bigint>)))))"
+    # the top bits of a word choose its subset, the low ones the rate; words are parted twice, as each subset has few of them
+    part = "filter({c}.words, w -> shiftrightunsigned(w, {top} + 3) = g and (w & (shiftleft(1L, {c}.power + {k}) - 1)) = 0)"
+    subset = "filter(part, w -> (shiftrightunsigned(w, {top}) & 7) = s)"
+    each = f"transform(sequence(0, 7), s -> nullif(hex(xxhash64({subset})), hex(xxhash64(cast(array() as array<bigint>)))))"
+    hashes = f"flatten(transform(sequence(0, {{last}}), g -> transform(array({part}), part -> {each})[0]))"
     rate = f"concat({{c}}.power + {{k}}, ':', array_join({hashes}, ' ', '-'))"
-    return F.concat_ws(" | ", *[F.expr(rate.format(c=column, k=k, last=SUBSETS - 1, top=64 - _BITS)) for k in (0, 1)])
+    return F.concat_ws(" | ", *[F.expr(rate.format(c=column, k=k, last=SUBSETS // 8 - 1, top=64 - _BITS)) for k in (0, 1)])
 
 
 def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
