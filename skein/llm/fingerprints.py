@@ -33,7 +33,7 @@ _BITS = SUBSETS.bit_length() - 1
 def distinct_words(text: Column) -> Column:
     """Hashes of the distinct words of a text, in lower case."""
     found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_remove(F.array_distinct(F.transform(found, lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
 def _place(word: Column) -> Column:
@@ -67,7 +67,7 @@ def with_known(docs: DataFrame, lexicon: DataFrame, texts: dict[str, Column]) ->
 
     def known(found: Column) -> Column:
         of_lexicon = F.filter(found["words"], lambda w: F.getbit(F.get(found["bits"], F.shiftright(_place(w), 6)), _place(w).bitwiseAND(63)) == 1)
-        return F.transform(F.array(of_lexicon), lambda own: F.array_sort(F.when(F.size(own) > 0, own).otherwise(found["words"])))[0]
+        return F.transform(F.array(of_lexicon), lambda own: F.sort_array(F.when(F.size(own) > 0, own).otherwise(found["words"])))[0]
 
     # inside lambdas, words are found once
     words = {name: F.transform(F.array(F.struct(distinct_words(text).alias("words"), F.col("_lexicon").alias("bits"))), known)[0] for name, text in texts.items()}
@@ -76,15 +76,16 @@ def with_known(docs: DataFrame, lexicon: DataFrame, texts: dict[str, Column]) ->
 
 
 def digest(column: str) -> Column:
-    """The fingerprint that belongs to known words: the thinning rate's power, a colon and the subsets' hashes; then the
-    same for the next rate. A subset without words is '-'."""
-    # the top bits of a word choose its subset, the low ones the rate; words are parted twice, as each subset has few of them
-    part = "filter({c}.words, w -> shiftrightunsigned(w, {top} + 3) = g and (w & (shiftleft(1L, {c}.power + {k}) - 1)) = 0)"
-    subset = "filter(part, w -> (shiftrightunsigned(w, {top}) & 7) = s)"
-    each = f"transform(sequence(0, 7), s -> nullif(hex(xxhash64({subset})), hex(xxhash64(cast(array() as array<bigint>)))))"
-    hashes = f"flatten(transform(sequence(0, {{last}}), g -> transform(array({part}), part -> {each})[0]))"
-    rate = f"concat({{c}}.power + {{k}}, ':', array_join({hashes}, ' ', '-'))"
-    return F.concat_ws(" | ", *[F.expr(rate.format(c=column, k=k, last=SUBSETS // 8 - 1, top=64 - _BITS)) for k in (0, 1)])
+    """The fingerprint that belongs to known words: the thinning rate's power, a colon and 32 bits of hash for each subset
+    that has words, behind the two digits that name the subset; then the same for the next rate."""
+    # The top bits of a word choose its subset, so in sorted words each subset is one run; the low bits choose the rate.
+    done = "concat_ws(' ', a.out, concat(hex(a.subset), hex(a.hash & 4294967295)))"
+    hashes = f"""aggregate({{words}}, named_struct('subset', bigint(null), 'hash', 0L, 'out', string(null)), (a, w) ->
+        if(a.subset = {SUBSETS} + shiftrightunsigned(w, {64 - _BITS}), named_struct('subset', a.subset, 'hash', xxhash64(a.hash, w), 'out', a.out),
+            named_struct('subset', {SUBSETS} + shiftrightunsigned(w, {64 - _BITS}), 'hash', xxhash64(w), 'out', {done})), a -> {done})"""
+    rarer = f"filter({column}.words, w -> (w & (shiftleft(2L, {column}.power) - 1)) = 0)"
+    rates = [(f"{column}.power", f"{column}.words"), (f"{column}.power + 1", rarer)]
+    return F.concat_ws(" | ", *[F.expr(f"concat({power}, ':', {hashes.format(words=words)})") for power, words in rates])
 
 
 def fingerprint(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -98,11 +99,11 @@ def likeness(a: str, b: str) -> Column:
 
     Equal fingerprints have 1. Texts whose numbers of lexicon words are too far apart for a common rate have 0.
     """
+    hashes = "array_remove(split(split_part({0}, ':', 2), ' '), '')"
     return F.expr(
         f"""case when `{a}` = `{b}` then 1.0d else coalesce(array_max(flatten(transform(split(`{a}`, ' [|] '), x ->
         transform(filter(split(`{b}`, ' [|] '), y -> split_part(x, ':', 1) = split_part(y, ':', 1)), y ->
-        aggregate(zip_with(split(split_part(x, ':', 2), ' '), split(split_part(y, ':', 2), ' '), (p, q) ->
-            named_struct('same', int(p = q and p <> '-'), 'any', int(p <> '-' or q <> '-'))),
-            named_struct('same', 0, 'any', 0), (t, e) -> named_struct('same', t.same + e.same, 'any', t.any + e.any),
-            t -> coalesce(try_divide(double(t.same), double(t.any)), 0.0d)))))), 0.0d) end"""
+        transform(array(named_struct('x', {hashes.format("x")}, 'y', {hashes.format("y")})), s -> try_divide(
+            double(size(array_intersect(s.x, s.y))),
+            size(array_union(transform(s.x, h -> left(h, 2)), transform(s.y, h -> left(h, 2))))))[0])))), 0.0d) end"""
     )
