@@ -32,9 +32,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all without an id."""
+    """Keep the document with the smallest id of each group of near duplicates, and all without an id. Of rows that
+    repeat both id and text, one stays."""
     spare = join_similar(docs, percent=80, words=5).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(spare, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
