@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,14 +28,19 @@ from skein.session import checkpoint_root
 #: Parts that each host's pages are dealt out to, so that a large site is not one task's work.
 HOST_PARTS = 256
 
+# Tags and comments that never end reach to the end of the page, so that no part of it is read twice. A quote counts only
+# after '=' and only if it is closed.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Elements whose content is no text of the page. Those of the second kind are skipped only if they are closed.
+RAW = frozenset("script style noscript textarea iframe".split())
+RAW_IF_CLOSED = frozenset("template svg select button".split())
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in RAW | RAW_IF_CLOSED}
+_CLASS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 #: Elements that hold other blocks; only these can be slots.
@@ -58,6 +64,12 @@ ASIDE_WORDS = frozenset(
     " form search login pagination".split()
 )
 
+#: The only ones that count in the id of an article's section: such ids are mostly made from the section's heading.
+SECTION_WORDS = frozenset("comment comments disqus".split())
+
+#: Containers nested deeper than this, as on pages that never close them, belong to the slot around them.
+DEEPEST = 100
+
 #: Stands for text outside all containers.
 BARE = "-"
 #: A class or id names a slot, and a slot is the template's, on this share of a host's pages and on this many pages.
@@ -68,6 +80,23 @@ COMMON_SHARE = 0.25
 SLOTS = "host string, page long, slot string, n long, chars long, link_chars long, text_hash long, page_chars long, page_hash long"
 
 
+def _tokens(page: str) -> Iterator[tuple[int, re.Match, int]]:
+    """Tags and comments in order, with where the text before each starts and where that after it does."""
+    at, unclosed = 0, set()
+    while m := _TOKEN.search(page, at):
+        start, at = at, m.end()
+        tag = (m["tag"] or "").lower()
+        if tag in _RAW_END and not m["end"] and not (tag == "svg" and m["attrs"].endswith("/")):
+            close = None if tag in unclosed else _RAW_END[tag].search(page, at)
+            if close:
+                at = close.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+        yield start, m, at
+
+
 def _segments(page: str, marks: frozenset[str] | None = None, kept: frozenset[str] = frozenset()) -> Iterator[tuple[str, int, bool, str]]:
     """The page's texts in order: the slot around it, whether that is an aside (1 by its name, 2 by its tag), whether it is a link.
 
@@ -76,12 +105,12 @@ def _segments(page: str, marks: frozenset[str] | None = None, kept: frozenset[st
     of a block.
     """
     stack: list[tuple[str, str, int]] = []  # tag, slot, aside
+    opened: Counter[str] = Counter()
     links, at = 0, 0
     here: tuple[str, int] = ("", 0)
-    for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            yield *here, links > 0, page[at : m.start()]
-        at = m.end()
+    for start, m, at in _tokens(page):
+        if m.start() > start:
+            yield *here, links > 0, page[start : m.start()]
         if m["tag"] is None:
             continue
         tag = m["tag"].lower()
@@ -96,16 +125,22 @@ def _segments(page: str, marks: frozenset[str] | None = None, kept: frozenset[st
         if tag not in CONTAINERS:
             continue
         if m["end"]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is None:
+            if not opened[tag]:
                 continue
-            del stack[depth:]
+            while (inner := stack.pop()[0]) != tag:
+                opened[inner] -= 1
+            opened[tag] -= 1
         else:
-            words = " ".join(next(filter(None, c), "") for c in _CLASS.findall(m["attrs"])).lower() if m["attrs"] else ""
-            named = tag not in STORY and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", f"{tag} {words}"))
+            marked = [(name.lower(), "".join(value).lower()) for name, *value in _CLASS.findall(m["attrs"])] if m["attrs"] else []
+            words = " ".join(value for _, value in marked)
+            headed = tag == "section" and opened["article"] + opened["main"] > 0
+            named = tag not in STORY and any(
+                not (SECTION_WORDS if headed and name == "id" else ASIDE_WORDS).isdisjoint(re.split(r"[^a-z]+", value)) for name, value in [("", tag), *marked]
+            )
             name = " ".join([f"?{tag}" if named else tag, *sorted(w for w in set(words.split()) if marks is None or w in marks)])
-            slot = f"{stack[-1][1]}\n{name}" if stack else name
-            aside = 2 if tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)) else int(named and slot not in kept)
+            slot = name if not stack else stack[-1][1] if len(stack) >= DEEPEST else f"{stack[-1][1]}\n{name}"
+            aside = 2 if tag in ASIDE or (tag == "header" and not (opened["article"] or opened["main"])) else int(named and slot not in kept)
+            opened[tag] += 1
             stack.append((tag, slot, max(aside, stack[-1][2] if stack else 0)))
         here = stack[-1][1:] if stack else ("", 0)
     if page[at:]:

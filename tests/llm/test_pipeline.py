@@ -14,3 +14,10 @@ def test_stages_keep_columns_and_run_on_odd_rows(spark, odd):
         count = docs.count()
     packed = corpus_pipeline.run(spark, odd)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = "a text that two rows share word for word " * 3
+    docs = spark.createDataFrame([(1, text), (1, text), (1, "another text under the same id"), (2, text), (3, None), (3, None)], "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(1, text), (1, "another text under the same id"), (3, "")]

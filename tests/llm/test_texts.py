@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -138,6 +139,20 @@ def test_different_passages_stay(spark):
     assert {(x.doc_id, x.text) for x in line_dedup.remove_repeated_chunks(frame).collect()} == set(docs)
 
 
+def test_broken_pages_keep_their_text():
+    assert html_text.main_text("<p>a<svg/>b</p><p title=don't>c</p><svg viewBox='0'><text>no</text></svg><p>d") == "ab\nc\nd"
+    assert html_text.main_text("<p>a</p><button><p>b</p><select><p x='>c</p><script>d") == "a\nb\nc"
+    section = '<article><section id="search"><h2>Search</h2><p>Binary search</p></section><section id="comments">Nice</section><section class="related">x</section></article>'
+    assert html_text.main_text(section) == "Search\nBinary search"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<button>", "<svg>", "<!", "<script ", "<p class='", '<div id="x>', "< ", "<!-- ", "</p", "<a =", "<div></ul>"])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    start = time.perf_counter()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 20
+
+
 def test_fingerprints(spark):
     r = random.Random(9)
     words = [_line(r, 1) for _ in range(2000)]
