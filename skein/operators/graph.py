@@ -95,11 +95,12 @@ def mask_graph(vertices: DataFrame, edges: DataFrame, other_vertices: DataFrame,
 
 
 def join_vertices(vertices: DataFrame, updates: DataFrame, **exprs: Column) -> DataFrame:
-    """Rewrite attributes of vertices with a row in ``updates`` (keyed by ``id``); leave the rest."""
-    u = updates.select("id", F.lit(True).alias("_matched"), *[c for c in updates.columns if c != "id"])
-    j = vertices.join(u, "id", "left")
-    out = j.withColumns({k: F.when(F.col("_matched"), e).otherwise(F.col(k)) for k, e in exprs.items()})
-    return out.select(*vertices.columns)
+    """Rewrite attributes of vertices with a row in ``updates`` (keyed by ``id``); leave the rest.
+
+    Expressions name the attributes of ``updates`` as ``new.<name>``, so both sides may have the same names.
+    """
+    j = vertices.join(updates.select("id", F.struct(*[c for c in updates.columns if c != "id"]).alias("new")), "id", "left")
+    return j.withColumns({k: F.when(F.col("new").isNotNull(), e).otherwise(F.col(k)) for k, e in exprs.items()}).select(*vertices.columns)
 
 
 def outer_join_vertices(vertices: DataFrame, other: DataFrame, *select: Column) -> DataFrame:

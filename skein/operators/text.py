@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 
 import ahocorasick
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import CountVectorizer, Word2Vec
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +89,12 @@ def word_vectors(docs: DataFrame, **settings) -> Word2Vec:
     return Word2Vec(inputCol="tokens", outputCol="features", numPartitions=-(-docs.count() // VECTOR_ROWS) or 1, **settings)
 
 
+def term_counts(docs: DataFrame, into: str) -> CountVectorizer:
+    """A term-count estimator for ``docs`` whose vocabulary has room for every term they use."""
+    terms = docs.select(F.explode("tokens")).distinct().count()
+    return CountVectorizer(inputCol="tokens", outputCol=into, vocabSize=max(terms, 1))
+
+
 def tag_units(tokens: Column, units: Iterable[str]) -> Column:
     """Drop bare numbers and turn ``<number><unit>`` (or a bare unit) into ``_QUAN_<unit>``."""
     unit_list = sorted(set(units))

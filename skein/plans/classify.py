@@ -1,8 +1,7 @@
 """Product-category classifiers over prepared title tokens, and title feature spaces.
 
-Feature spaces: term counts over the (at most 100,000 most frequent) title terms,
-weighted by inverse document frequency (the default), mean word vectors, or topic
-mixtures. An exact vocabulary keeps the vectors as narrow as the terms in use. Classifiers: multinomial naive Bayes
+Feature spaces: counts of all title terms, weighted by inverse document frequency
+(the default), mean word vectors, or topic mixtures. An exact vocabulary keeps the vectors as narrow as the terms in use. Classifiers: multinomial naive Bayes
 (the default), one-vs-rest logistic regression, or a random forest. A fixed fifth of
 the labelled products, chosen by a hash of the product id, is held out for testing.
 """
@@ -14,16 +13,15 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.text import sequence_runs, word_vectors
+from skein.operators.text import sequence_runs, term_counts, word_vectors
 from skein.plans.titles import MERGE_RUN, prepared_tokens
 from skein.session import scratch_path
 
-VOCAB_SIZE = 100_000
 HOLDOUT_SHARE = 5
 VECTOR_SIZE, VECTOR_WINDOW, VECTOR_ROUNDS, VECTOR_MIN_COUNT = 60, 5, 4, 0
 FOREST_TREES = 25
@@ -41,14 +39,30 @@ def holdout(col: str = "product_id") -> F.Column:
 
 def _features(space: str, docs: DataFrame):
     if space == "word":
-        return [CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE),
-                IDF(inputCol="tf", outputCol="features")]
+        return [term_counts(docs, "tf"), IDF(inputCol="tf", outputCol="features")]
     if space == "w2v":
         return [word_vectors(docs, vectorSize=VECTOR_SIZE, windowSize=VECTOR_WINDOW, maxIter=VECTOR_ROUNDS,
                              minCount=VECTOR_MIN_COUNT, seed=SEED)]
+    if space == "topic":
+        return _topic_model(docs, "features")
     raise ValueError(space)
 
 
+def _topic_model(labelled: DataFrame, into: str) -> list:
+    """Fitted stages that turn tokens into topic mixtures.
+
+    Single titles are too short to show which terms go together, so the model is fitted on runs of titles of a category.
+    """
+    runs = sequence_runs(labelled.select("product_id", "category", "tokens"), "category", "product_id", MERGE_RUN)
+    merged = runs.groupBy("category", "run").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("product_id", "tokens"))),
+                              lambda x: x["tokens"])).alias("tokens")).cache()
+    counts = term_counts(merged, "counts").fit(merged)
+    topics = LDA(k=TOPICS, maxIter=TOPIC_ROUNDS, featuresCol="counts", topicDistributionCol=into, seed=SEED).fit(counts.transform(merged))
+    merged.unpersist()
+    return [counts, topics]
+
+
 def _classifier(algorithm: str):
     if algorithm == "nb":
         return NaiveBayes(modelType="multinomial", featuresCol="features", labelCol="label")
@@ -108,6 +122,12 @@ def categorize_titles_vectors_forest(spark: SparkSession, root: str) -> DataFram
     return scored.select("product_id", "category", "predicted_category")
 
 
+def categorize_titles_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Every titled product classified by a 25-tree forest over the topic mixture of its title."""
+    _, scored, _ = categorize(spark, root, "topic", "rf")
+    return scored.select("product_id", "category", "predicted_category")
+
+
 def title_word_vectors(spark: SparkSession, root: str) -> DataFrame:
     """60-dimension mean word vector of each product's prepared title tokens."""
     docs = prepared_tokens(spark, root)
@@ -119,11 +139,6 @@ def title_topic_features(spark: SparkSession, root: str) -> DataFrame:
     """30-topic mixture of each product's title terms, from a topic model fitted on merged same-category runs."""
     docs = prepared_tokens(spark, root).cache()
     labelled = docs.where(F.col("category").isNotNull())
-    runs = sequence_runs(labelled.select("product_id", "category", "tokens"), "category", "product_id", MERGE_RUN)
-    merged = runs.groupBy("category", "run").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("product_id", "tokens"))),
-                              lambda x: x["tokens"])).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts").fit(merged)
-    lda = LDA(k=TOPICS, maxIter=TOPIC_ROUNDS, featuresCol="counts", seed=SEED).fit(cv.transform(merged))
-    mix = lda.transform(cv.transform(docs))
-    return mix.select("product_id", "category", vector_to_array("topicDistribution").alias("topics"))
+    counts, topics = _topic_model(labelled, "mixture")
+    mix = topics.transform(counts.transform(docs))
+    return mix.select("product_id", "category", vector_to_array("mixture").alias("topics"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +78,7 @@ def discover_topics(spark: SparkSession, root: str) -> DataFrame:
     The model's log-likelihood and perplexity are written as a one-line report.
     """
     docs = topic_tokens(spark, root)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts").fit(docs)
+    cv = T.term_counts(docs, "counts").fit(docs)
     counts = cv.transform(docs).cache()
     model = LDA(k=TOPICS, maxIter=TOPIC_ROUNDS, optimizer="em", featuresCol="counts", seed=7).fit(counts)
     report = scratch_path(spark, "discover-topics")

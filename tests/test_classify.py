@@ -72,3 +72,10 @@ def test_word_vectors_train_on_many_partitions(spark, monkeypatch):
     assert vectors.getNumPartitions() == 4
     near = [r.word[0] for r in vectors.fit(docs).findSynonyms("a1", 5).collect()]
     assert near.count("a") >= 4
+
+
+def test_topic_space(spark, sf01):
+    out = P.categorize_titles_topics(spark, sf01).cache()
+    held = out.where(F.col("category").isNotNull() & P.holdout())
+    top = held.groupBy("category").count().agg(F.max("count")).first()[0]
+    assert _acc(held) > 2 * top / held.count()

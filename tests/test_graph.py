@@ -138,3 +138,27 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1, n).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst"))
     got = G.connected_components(spark.range(n + 1), chain).groupBy("component").count().collect()
     assert {(r["component"], r["count"]) for r in got} == {(0, n), (n, 1)}
+
+
+def test_parts_of_a_graph(spark):
+    from pyspark.sql import functions as F
+
+    from skein.operators import graph as G
+
+    v = spark.createDataFrame([(1, "a", 30), (2, "b", 17), (3, None, None), (4, "d", 50)], "id long, name string, age int")
+    e = spark.createDataFrame([(1, 2, 5), (1, 4, 1), (4, 1, 9), (4, 1, 9), (3, 4, 2), (4, 4, 3)], "src long, dst long, w int")
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    adults, ties = G.subgraph(v, e, F.col("age") >= 18, F.col("w") > 1)
+    assert rows(adults) == [(1, "a", 30), (4, "d", 50)] and rows(ties.select("src", "dst", "w")) == [(4, 1, 9), (4, 1, 9), (4, 4, 3)]
+    some, all_ties = G.filter_elements(v, e, vpred=F.col("age") >= 18)
+    assert rows(some) == rows(adults) and all_ties.count() == 6
+    older = G.map_vertices(v, age=F.col("age") + 1), G.map_edges(e, w=F.col("w") * 2)
+    masked = G.mask_graph(*older, adults, ties)
+    assert rows(masked[0]) == [(1, "a", 31), (4, "d", 51)] and rows(masked[1].select("src", "dst", "w")) == [(4, 1, 18), (4, 1, 18), (4, 4, 6)]
+    news = spark.createDataFrame([(1, "z", 2), (3, None, 7), (9, "x", 1)], "id long, name string, years int")
+    joined = G.join_vertices(v, news, name=F.col("new.name"), age=F.coalesce("age", F.lit(0)) + F.col("new.years"))
+    assert rows(joined) == [(1, "z", 32), (2, "b", 17), (3, None, 7), (4, "d", 50)]
+    assert rows(G.outer_join_vertices(v, news.drop("name"), "name", F.coalesce("years", F.lit(0)))) == [(1, "a", 2), (2, "b", 0), (3, None, 7), (4, "d", 0)]
