@@ -162,3 +162,11 @@ def test_parts_of_a_graph(spark):
     joined = G.join_vertices(v, news, name=F.col("new.name"), age=F.coalesce("age", F.lit(0)) + F.col("new.years"))
     assert rows(joined) == [(1, "z", 32), (2, "b", 17), (3, None, 7), (4, "d", 50)]
     assert rows(G.outer_join_vertices(v, news.drop("name"), "name", F.coalesce("years", F.lit(0)))) == [(1, "a", 2), (2, "b", 0), (3, None, 7), (4, "d", 0)]
+
+
+def test_edges_stay_dealt_out_between_rounds(spark):
+    from skein.operators.graph import _share_edges
+
+    shares = _share_edges(spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1)], "src long, dst long"))
+    assert shares.is_cached and sorted(map(tuple, shares.collect())) == [(1, 2, 2 / 3), (1, 3, 1 / 3), (2, 1, 1.0)]
+    shares.unpersist()
