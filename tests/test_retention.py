@@ -55,3 +55,17 @@ def test_daily_update_matches_sql_and_reruns_change_nothing(spark, sf0001, scrat
     after = (rows_of_spark(spark.read.parquet(state).where("first_day < '2026-06-01'")),
              rows_of_spark(read_retention_store(spark, results).where("stat_day < '2026-06-01'")))
     assert before == after
+
+
+def test_each_daily_run_reads_its_own_folder(spark, sf0001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    read = {}
+
+    def run(hits, day, *_):
+        read[day] = [r[0] for r in hits.select(F.input_file_name()).distinct().collect()] if len(read) < 3 else []
+
+    monkeypatch.setattr(P.R, "update_retention_day", run)
+    monkeypatch.setattr(P.R, "read_retention_store", lambda *_: None)
+    P.retention_daily_update(spark, sf0001)
+    assert len(read) > 50 and all(f"/log_day={day}/" in f for day, files in read.items() for f in files)
