@@ -31,3 +31,15 @@ def test_delivered_hits(spark, request, which):
         P.deliver_hits(hits.where(files.F.col("log_day") == day), name)
     spark.catalog.refreshTable(name)
     assert_same(spark.table(name).select(table.columns), root, P.HITS_BY_EVENT_DAY_SQL)
+
+
+def test_hits_filed_again_earlier_or_without_values(spark, scratch):
+    """Made-up hits: one comes again later, one turns out to be filed earlier, and a missing list is not an empty one."""
+    a, b = dt.date(2026, 3, 2), dt.date(2026, 3, 1)
+    hit = "uuid string, ts timestamp, rs array<int>, log_day date"
+    at = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    for rows in ([("u", at, None, a), ("u", at, None, a)], [("u", at, None, b), ("u", at, [], b), ("v", at, [1], b)], [("v", at, [1], a), ("w", at, [], a)]):
+        P.deliver_hits(spark.createDataFrame(rows, hit), "made_up_hits", f"{scratch}/hits")
+        stored = files.read_table(spark, "made_up_hits")
+    assert sorted((r.uuid, str(r.rs), r.first_filed) for r in stored.collect()) == [("u", "None", b), ("u", "[]", b), ("v", "[1]", b), ("w", "[]", a)]
+    assert not [c for c in stored.columns if c.startswith("_")]
