@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from skein.llm import shingle_join
 from skein.llm.shingle_join import join_similar, link_sets, shingles
 
 
@@ -76,6 +77,35 @@ def test_large_group_of_near_copies_is_split_and_stays_whole(spark, monkeypatch)
     assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in got) == _components(rows, 90, 3)
 
 
+def test_near_copies_are_sent_about_once_however_many_there_are(spark):
+    n, blocks, apart = 20_000, 40, 5
+    family = spark.range(n).selectExpr("id", "0L as component")
+    sizes = spark.createDataFrame([(0, blocks)], "component long, blocks int")
+    units = shingle_join._first_units(family, sizes)
+    assert n <= units.count() <= n + shingle_join.COMMON_SETS * blocks
+    stars = family.where(f"id > 0 and id < {n - apart}")
+    assert shingle_join._further_units(family, sizes, family.where("id > 0")).count() == 0
+    further = shingle_join._further_units(family, sizes, stars)
+    assert n <= further.count() <= n + apart * blocks
+    met = further.where(f"doc_id >= {n - apart}").withColumnRenamed("doc_id", "other").join(further, "unit")
+    assert met.select("other", "doc_id").distinct().count() == apart * n
+
+
+def test_a_passage_that_all_have_makes_no_candidates(spark, monkeypatch):
+    r = random.Random(6)
+    notice = " ".join(f"n{i}" for i in range(45))
+    rows = [(i, notice + " " + " ".join(f"x{r.random()}" for _ in range(r.randrange(90, 110)))) for i in range(400)]
+    sent = []
+
+    def seen(family, blocks, made=shingle_join._first_units):
+        sent.append(family.count())
+        return made(family, blocks)
+
+    monkeypatch.setattr(shingle_join, "_first_units", seen)
+    assert join_similar(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id <> component_id").count() == 0
+    assert sent[0] < 40
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
