@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -35,6 +36,13 @@ def test_ids_and_texts_equal_the_library(docs):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_results_of_a_large_batch_are_passed_on_in_parts():
+    texts = pd.Series(["some words " * 10_000, None, "", "end"] * 20)
+    parts = list(bpe._in_parts(iter([texts, texts[:0]]), lambda t: t or ""))
+    assert pd.concat(parts).tolist() == [t or "" for t in texts]
+    assert max(p.str.len().sum() for p in parts) < bpe.PASSED_ON + 110_000
+
+
 def test_counts_equal_a_unigram_tokenizer(docs):
     pieces, unknown = token_counts.read_pieces(PIECES)
     library = Tokenizer(models.Unigram(pieces, unknown, byte_fallback=True))
