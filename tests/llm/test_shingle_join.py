@@ -106,6 +106,24 @@ def test_a_passage_that_all_have_makes_no_candidates(spark, monkeypatch):
     assert sent[0] < 40
 
 
+def test_large_family_is_rid_of_sets_that_link_with_none(spark, monkeypatch):
+    r = random.Random(8)
+    notice = " ".join(f"n{i}" for i in range(75))
+    rows = [(i, notice + " " + " ".join(f"x{r.random()}" for _ in range(r.randrange(20, 26)))) for i in range(300)]
+    rows += [(300 + i, rows[i][1] + " end") for i in range(5)] + [(7, rows[9][1]), (7, notice)]
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 50)
+    sent = []
+
+    def seen(family, blocks, made=shingle_join._first_units):
+        sent.append(family.count())
+        return made(family, blocks)
+
+    monkeypatch.setattr(shingle_join, "_first_units", seen)
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((x.doc_id, x.n_shingles, x.component_id) for x in got.collect()) == _components(rows, 80, 5)
+    assert sent[0] < 40
+
+
 def test_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
