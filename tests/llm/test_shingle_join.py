@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from skein.llm import shingle_join
@@ -134,5 +135,12 @@ def test_links_need_no_more_than_one_each():
     assert link_sets([0, 1], [sets[0], sets[20]], 90) == []
 
 
+def test_few_rows_are_held_at_a_time():
+    rows = pd.DataFrame({"doc_id": range(2 * shingle_join.HELD_ROWS + 1)})
+    parts = list(shingle_join._few_rows(iter([rows, rows[:0]])))
+    assert pd.concat(parts).equals(rows)
+    assert max(map(len, parts)) == shingle_join.HELD_ROWS
+
+
 def test_long_text_without_blanks():
     assert len(shingles("x" * 300_000)) == 1
