@@ -21,3 +21,10 @@ def test_one_of_repeated_rows_stays(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (1, "another text under the same id"), (2, text), (3, None), (3, None)], "doc_id long, text string")
     got = corpus_pipeline.keep_one_of_similar(spark, docs, "")
     assert sorted((r.doc_id, r.text or "") for r in got.collect()) == [(1, text), (1, "another text under the same id"), (3, "")]
+
+
+def test_texts_are_cut_once(spark, odd, capsys):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    capsys.readouterr()
+    corpus_pipeline.cut_repeats(spark, docs, odd).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
